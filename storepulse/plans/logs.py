@@ -43,6 +43,15 @@ def with_record(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_reason(messages: DataFrame) -> DataFrame:
+    """Parse messages and add ``reason``: ``bad_json``, ``bad_dt`` or null for usable ones."""
+    reason = (
+        F.when(~F.col("is_object"), F.lit(REASON_BAD_JSON))
+        .when(F.col("dt").isNull(), F.lit(REASON_BAD_DT))
+    )
+    return with_record(messages).withColumn("reason", reason)
+
+
 def typed_messages(messages: DataFrame) -> DataFrame:
     """One typed row per message, with ``reason`` set for unusable ones.
 
@@ -51,12 +60,7 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     ``pgid``, ``npgid``, ``itemid`` for launches), as are all fields of
     rejected messages.
     """
-    df = with_record(messages)
-    reason = (
-        F.when(~F.col("is_object"), F.lit(REASON_BAD_JSON))
-        .when(F.col("dt").isNull(), F.lit(REASON_BAD_DT))
-    )
-    df = df.withColumn("reason", reason)
+    df = with_reason(messages)
     ok = F.col("reason").isNull()
 
     def field(name: str) -> Column:

@@ -190,16 +190,20 @@ def _page_window():
     return Window.orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("doc_id").asc())
 
 
-def share_rows(hits: DataFrame, group_keys=()) -> DataFrame:
-    """Gender and age-band shares of hits: five ``(dimension, label, total, share)`` rows per group."""
+def share_counts(hits: DataFrame, group_keys=()) -> DataFrame:
+    """Per group: hit count, female buyers and buyers per age band."""
     age = F.col("user_age")
-    agg = hits.groupBy(*group_keys).agg(
+    return hits.groupBy(*group_keys).agg(
         F.count("*").alias("total"),
         F.count_if(F.upper("user_gender") == "F").alias("f"),
         F.count_if(age < 20).alias(BAND_UNDER_20),
         F.count_if((age >= 20) & (age < 30)).alias(BAND_20_TO_29),
         F.count_if(age >= 30).alias(BAND_30_AND_OVER),
     )
+
+
+def shares_from_counts(counts: DataFrame, group_keys=()) -> DataFrame:
+    """Five ``(dimension, label, total, share)`` rows per group; male is the remainder to 100."""
     total = F.col("total")
     entries = [
         F.struct(F.lit("gender").alias("dimension"), F.lit("female").alias("label"), percent_truncated(F.col("f"), total).alias("share")),
@@ -208,11 +212,16 @@ def share_rows(hits: DataFrame, group_keys=()) -> DataFrame:
         F.struct(F.lit("age").alias("dimension"), F.lit(b).alias("label"), percent_truncated(F.col(b), total).alias("share"))
         for b in AGE_BANDS
     ]
-    return agg.select(*group_keys, "total", F.explode(F.array(*entries)).alias("e")).select(
+    return counts.select(*group_keys, "total", F.explode(F.array(*entries)).alias("e")).select(
         *group_keys, "e.dimension", "e.label", "total", "e.share"
     )
 
 
+def share_rows(hits: DataFrame, group_keys=()) -> DataFrame:
+    """Gender and age-band shares of hits: five rows per group."""
+    return shares_from_counts(share_counts(hits, group_keys), group_keys)
+
+
 def sale_search_stats(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hit count and buyer gender and age-band shares of a day's keyword search."""
     rows = _hit_rows(spark, data_dir, date, keyword)

@@ -71,14 +71,18 @@ def single_query(spark: SparkSession, date: str, keyword: str, pattern: str) ->
     return one.select(F.lit(0).cast("bigint").alias("qkey"), "dt", query_tokens(F.col("keyword"), pattern).alias("qtokens"))
 
 
-def scored_hits(docs: DataFrame, queries: DataFrame) -> DataFrame:
+def scored_hits(docs: DataFrame, queries: DataFrame, scope: str = "dt") -> DataFrame:
     """Per query and document sharing at least one token: ``n_matched``, ``n_terms`` and BM25 ``score``.
 
-    ``docs`` is a tokenized corpus (``dt``, ``doc_id``, ``tokens``, ``dl``);
-    ``queries`` has ``qkey``, ``dt`` and distinct ``qtokens``.  Only the
-    tokens some query asks for are posted, so the postings stay proportional
-    to the hits.
+    ``docs`` is a tokenized corpus (``scope``, ``doc_id``, ``tokens``, ``dl``);
+    ``queries`` has ``qkey``, ``scope`` and distinct ``qtokens``.  The scope
+    (a day, or a collection) bounds the corpus a query searches and its
+    statistics.  Only the tokens some query asks for are posted, so the
+    postings stay proportional to the hits.
     """
+    if scope != "dt":
+        docs = docs.withColumnRenamed(scope, "dt")
+        queries = queries.withColumnRenamed(scope, "dt")
     terms = queries.select("qkey", "dt", F.size("qtokens").alias("n_terms"), F.explode("qtokens").alias("token"))
     wanted = terms.select("dt", "token").distinct()
     postings = (
@@ -258,3 +262,39 @@ def sale_search_summary(spark: SparkSession, data_dir: str, date: str = DEFAULT_
     return rows.agg(
         F.count("*").alias("total"), F.max("score").alias("max_score"), F.max("sku_price").alias("max_price")
     )
+
+
+DEFAULT_ALL_KEYWORD = "Novix coupon"
+
+
+def collection_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored document with its collection, id and searchable text.
+
+    Sale details search on the product name; coupon alerts on the device,
+    the claimed items and the recorded actions.
+    """
+    from storepulse.operators.collections import union_collections
+    from storepulse.plans.alerts import coupon_abuse_alerts
+
+    sales = sale_rows(read_changes(spark, data_dir)).select("doc_id", F.col("sku_name").alias("text"))
+    alerts = coupon_abuse_alerts(spark, data_dir).select(
+        "doc_id",
+        F.concat_ws(" ", F.col("mid"), F.array_join("item_ids", " "), F.array_join("events", " ")).alias("text"),
+    )
+    return union_collections({"sale_details": sales, "coupon_alerts": alerts})
+
+
+def search_all_collections(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_ALL_KEYWORD) -> DataFrame:
+    """One keyword search over every collection; hits carry collection, id, matched tokens and score.
+
+    Each collection is scored against its own statistics, as separate indices
+    would be.
+    """
+    pattern = analyzer_pattern(spark, data_dir)
+    docs = collection_documents(spark, data_dir)
+    docs = docs.withColumn("tokens", tokens(F.col("text"), pattern)).withColumn("dl", F.size("tokens"))
+    queries = docs.select("collection").distinct().select(
+        F.col("collection").alias("qkey"), "collection", query_tokens(F.lit(keyword), pattern).alias("qtokens")
+    )
+    hits = scored_hits(docs, queries, scope="collection")
+    return hits.select(F.col("qkey").alias("collection"), "doc_id", "n_matched", "score")

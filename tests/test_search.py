@@ -92,3 +92,15 @@ def test_bucketed_ranking_equals_window(spark):
     glob_small = rank_rows(df, ["s", "doc_id"], rows_per_bucket=25).collect()
     glob_plain = rank_rows(df, ["s", "doc_id"]).collect()
     assert sorted(map(tuple, glob_small)) == sorted(map(tuple, glob_plain))
+
+
+def test_search_all_collections_brute_force(spark, small_dir):
+    """Each hit's matched-token count equals a direct Python count over its text."""
+    pattern_words = [r["word"] for r in spark.read.parquet(f"{small_dir}/analyzer_words.parquet").collect()]
+    pattern = token_pattern(pattern_words)
+    docs = search.collection_documents(spark, small_dir)
+    tokd = docs.select("collection", "doc_id", tokens(F.col("text"), pattern).alias("t")).collect()
+    q = {"novix", "coupon"}
+    want = {(r["collection"], r["doc_id"]): len(q & set(r["t"])) for r in tokd if q & set(r["t"])}
+    got = {(r["collection"], r["doc_id"]): r["n_matched"] for r in search.search_all_collections(spark, small_dir).collect()}
+    assert got == want and {c for c, _ in got} == {"sale_details", "coupon_alerts"}

@@ -94,8 +94,12 @@ def user_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return images(read_changes(spark, data_dir), USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS)
 
 
-def captured_rows(changes: DataFrame) -> DataFrame:
-    """Kept row changes flattened to JSON, one per entry and row position, each ``seq`` once."""
+def captured_entries(changes: DataFrame) -> DataFrame:
+    """Kept row changes flattened to JSON: ``seq``, ``row_pos``, ``topic``, ``src_ts``, ``value``.
+
+    Redelivered entries are not removed here; batch runs take distinct rows
+    and streams drop repeated ``seq`` values with a watermark.
+    """
     route = None
     keep = None
     for table, ops, topic in CAPTURE_ROUTES:
@@ -110,7 +114,12 @@ def captured_rows(changes: DataFrame) -> DataFrame:
         "topic",
         F.col("ts").alias("src_ts"),
         F.to_json(F.map_from_entries(F.col("after"))).alias("value"),
-    ).distinct()
+    )
+
+
+def captured_rows(changes: DataFrame) -> DataFrame:
+    """Kept row changes flattened to JSON, one per entry and row position, each ``seq`` once."""
+    return captured_entries(changes).distinct()
 
 
 def capture_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:

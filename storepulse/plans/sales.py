@@ -44,8 +44,14 @@ def interval_join(orders: DataFrame, lines: DataFrame, within_ms: int = JOIN_WIT
     ``line_ts``.  The equality on the order id drives the shuffle; the time
     bound is a filter inside the join.
     """
-    gap = millis_of_timestamp(F.col("line_ts")) - millis_of_timestamp(F.col("order_ts"))
-    cond = (F.col("l.order_id") == F.col("o.id")) & (F.abs(gap) <= F.lit(within_ms))
+    # A timestamp range (not a difference of numbers) lets a streaming join
+    # evict buffered rows once the watermark passes the bound.
+    bound = F.expr(f"INTERVAL {int(within_ms)} MILLISECONDS")
+    cond = (
+        (F.col("l.order_id") == F.col("o.id"))
+        & (F.col("l.line_ts") >= F.col("o.order_ts") - bound)
+        & (F.col("l.line_ts") <= F.col("o.order_ts") + bound)
+    )
     return orders.alias("o").join(lines.alias("l"), cond, "inner")
 
 

@@ -49,7 +49,7 @@ def dictionary_words(words: DataFrame) -> list[str]:
     pattern; its size is checked before it is collected.
     """
     distinct = words.select(F.lower(F.col("word")).alias("w")).where(F.col("w") != "").distinct()
-    n = distinct.count()
-    if n > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"analyzer dictionary has {n} words; at most {MAX_DICTIONARY_WORDS} are supported")
-    return sorted(r["w"] for r in distinct.collect())
+    rows = distinct.limit(MAX_DICTIONARY_WORDS + 1).collect()
+    if len(rows) > MAX_DICTIONARY_WORDS:
+        raise ValueError(f"analyzer dictionary has over {MAX_DICTIONARY_WORDS} words")
+    return sorted(r["w"] for r in rows)

@@ -25,9 +25,11 @@ def _body_map(body: Column) -> Column:
 
 def stamp_and_route(posts: DataFrame) -> DataFrame:
     """Stamped records of posts whose body is a JSON object (``post_id``, ``received_at``, ``body``)."""
-    body = _body_map(F.col("body"))
     dt = millis_of_timestamp(F.col("received_at"))
-    parsed = posts.select("post_id", "received_at", body.alias("m"), dt.alias("dt"))
+    # Parsed once, in a generator, so filters on the map never repeat the parse.
+    parsed = posts.select(
+        "post_id", "received_at", dt.alias("dt"), F.inline(F.array(F.struct(_body_map(F.col("body")).alias("m"))))
+    )
     kept = parsed.where(F.col("m").isNotNull())
     stamped = F.map_concat(
         F.map_filter("m", lambda k, v: k != "dt"),

@@ -34,12 +34,15 @@ PARSED_COLUMNS = [
 
 
 def with_record(messages: DataFrame) -> DataFrame:
-    """Add ``rec`` (the parsed record), ``is_object`` and ``dt`` (epoch ms or null)."""
-    rec = parse_object(F.col("value"))
-    return (
-        messages.withColumn("rec", rec)
-        .withColumn("is_object", is_json_object(F.col("value"), F.col("rec")))
-        .withColumn("dt", F.when(F.col("is_object"), integer_millis(F.col("rec.dt"))))
+    """Add ``rec`` (the parsed record), ``is_object`` and ``dt`` (epoch ms or null).
+
+    The record is produced by a generator over a one-element array, so it is
+    parsed exactly once per message: the optimizer cannot push filters on its
+    fields below the generator, where it would inline (and repeat) the parse.
+    """
+    parsed = messages.select("*", F.inline(F.array(F.struct(parse_object(F.col("value")).alias("rec")))))
+    return parsed.withColumn("is_object", is_json_object(F.col("value"), F.col("rec"))).withColumn(
+        "dt", F.when(F.col("is_object"), integer_millis(F.col("rec.dt")))
     )
 
 

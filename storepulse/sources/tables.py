@@ -9,13 +9,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Unique (or copy-grouping) id column of the raw tables whose rows carry JSON
+# or nested images; parsing them is the costly step of most jobs.
+SPREAD_KEYS = {"log_messages": "msg_id", "collector_posts": "post_id", "db_changes": "seq"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan has fewer partitions than task slots.
+
+    A large table scans as many splits and is left alone; a small or
+    unsplittable file (one row group) would otherwise be parsed by one task.
+    The shuffle happens only in that case, so it is small or it buys
+    parallelism for the CPU-heavy parsing that follows.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one input table, optionally projecting to ``columns``."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    key = SPREAD_KEYS.get(name)
+    if key is not None and key in df.columns:
+        df = spread(df, key)
+    return df

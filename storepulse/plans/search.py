@@ -37,6 +37,8 @@ DEFAULT_KEYWORD = "Novix 手机"
 K1 = 1.2
 B = 0.75
 SCORE_DIGITS = 6
+# Sale columns shown on a result page.
+PAGE_COLUMNS = ["sku_name", "sku_price", "user_id", "user_gender", "user_age", "create_time"]
 # Term facets and how many buckets each keeps.
 FACETS = [("user_gender", 2), ("user_age", 100), ("user_level", 10)]
 
@@ -71,14 +73,15 @@ def single_query(spark: SparkSession, date: str, keyword: str, pattern: str) ->
     return one.select(F.lit(0).cast("bigint").alias("qkey"), "dt", query_tokens(F.col("keyword"), pattern).alias("qtokens"))
 
 
-def scored_hits(docs: DataFrame, queries: DataFrame, scope: str = "dt") -> DataFrame:
+def scored_hits(docs: DataFrame, queries: DataFrame, scope: str = "dt", payload=()) -> DataFrame:
     """Per query and document sharing at least one token: ``n_matched``, ``n_terms`` and BM25 ``score``.
 
     ``docs`` is a tokenized corpus (``scope``, ``doc_id``, ``tokens``, ``dl``);
     ``queries`` has ``qkey``, ``scope`` and distinct ``qtokens``.  The scope
     (a day, or a collection) bounds the corpus a query searches and its
     statistics.  Only the tokens some query asks for are posted, so the
-    postings stay proportional to the hits.
+    postings stay proportional to the hits.  ``payload`` names document
+    columns to carry onto each hit, which spares a join back to the corpus.
     """
     if scope != "dt":
         docs = docs.withColumnRenamed(scope, "dt")
@@ -86,10 +89,10 @@ def scored_hits(docs: DataFrame, queries: DataFrame, scope: str = "dt") -> DataF
     terms = queries.select("qkey", "dt", F.size("qtokens").alias("n_terms"), F.explode("qtokens").alias("token"))
     wanted = terms.select("dt", "token").distinct()
     postings = (
-        docs.select("dt", "doc_id", "tokens", "dl", F.explode(F.array_distinct("tokens")).alias("token"))
+        docs.select("dt", "doc_id", *payload, "tokens", "dl", F.explode(F.array_distinct("tokens")).alias("token"))
         .join(wanted, ["dt", "token"], "left_semi")
         .select(
-            "dt", "doc_id", "token", "dl",
+            "dt", "doc_id", *payload, "token", "dl",
             F.size(F.filter("tokens", lambda x: x == F.col("token"))).alias("tf"),
         )
     )
@@ -107,6 +110,7 @@ def scored_hits(docs: DataFrame, queries: DataFrame, scope: str = "dt") -> DataF
         .select(
             "qkey",
             "doc_id",
+            *payload,
             "n_terms",
             (
                 F.col("idf") * F.col("tf") * F.lit(K1 + 1)
@@ -114,8 +118,12 @@ def scored_hits(docs: DataFrame, queries: DataFrame, scope: str = "dt") -> DataF
             ).alias("w"),
         )
     )
+    # Payload columns depend on doc_id alone; carrying them with first() keeps
+    # the grouping key narrow.
     return contrib.groupBy("qkey", "doc_id", "n_terms").agg(
-        F.count("*").cast("int").alias("n_matched"), F.sum("w").alias("score")
+        *[F.first(c).alias(c) for c in payload],
+        F.count("*").cast("int").alias("n_matched"),
+        F.sum("w").alias("score"),
     )
 
 
@@ -126,9 +134,11 @@ def day_corpus(spark: SparkSession, data_dir: str, date: str) -> tuple[DataFrame
     return corpus(sales, pattern), pattern
 
 
-def _hits(spark: SparkSession, data_dir: str, date: str, keyword: str, all_terms: bool) -> tuple[DataFrame, DataFrame]:
+def _hits(
+    spark: SparkSession, data_dir: str, date: str, keyword: str, all_terms: bool, payload=()
+) -> tuple[DataFrame, DataFrame]:
     docs, pattern = day_corpus(spark, data_dir, date)
-    hits = scored_hits(docs, single_query(spark, date, keyword, pattern))
+    hits = scored_hits(docs, single_query(spark, date, keyword, pattern), payload=payload)
     if all_terms:
         hits = hits.where(F.col("n_matched") == F.col("n_terms"))
     return hits, docs
@@ -158,9 +168,9 @@ def rank_by_relevance(spark: SparkSession, data_dir: str, date: str = DEFAULT_DA
     return with_rank(hits.select("doc_id", "score")).select("doc_id", "score", "rank")
 
 
-def _hit_rows(spark, data_dir, date, keyword, all_terms=True) -> DataFrame:
-    hits, docs = _hits(spark, data_dir, date, keyword, all_terms)
-    return hits.select("doc_id", "score").join(docs, "doc_id")
+def _hit_rows(spark, data_dir, date, keyword, payload, all_terms=True) -> DataFrame:
+    hits, _ = _hits(spark, data_dir, date, keyword, all_terms, payload)
+    return hits.select("doc_id", "score", *payload)
 
 
 def sale_search_page(
@@ -178,7 +188,7 @@ def sale_search_page(
     """
     if page < 1 or size < 1:
         raise ValueError("page and size must be at least 1")
-    rows = _hit_rows(spark, data_dir, date, keyword)
+    rows = _hit_rows(spark, data_dir, date, keyword, PAGE_COLUMNS)
     offset = (page - 1) * size
     ordered = rows.orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("doc_id").asc()).offset(offset).limit(size)
     return ordered.select(
@@ -228,7 +238,7 @@ def share_rows(hits: DataFrame, group_keys=()) -> DataFrame:
 
 def sale_search_stats(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hit count and buyer gender and age-band shares of a day's keyword search."""
-    rows = _hit_rows(spark, data_dir, date, keyword)
+    rows = _hit_rows(spark, data_dir, date, keyword, ["user_gender", "user_age"])
     return share_rows(rows).select("dimension", "label", "total", "share")
 
 
@@ -253,12 +263,12 @@ def facet_buckets(hits: DataFrame, facets=FACETS) -> DataFrame:
 
 def sale_facets(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Term buckets over all of a day's keyword hits: genders, ages and user levels."""
-    return facet_buckets(_hit_rows(spark, data_dir, date, keyword))
+    return facet_buckets(_hit_rows(spark, data_dir, date, keyword, [f for f, _ in FACETS]))
 
 
 def sale_search_summary(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """Hit count (any token), best BM25 score and highest price of a day's keyword search."""
-    rows = _hit_rows(spark, data_dir, date, keyword, all_terms=False)
+    rows = _hit_rows(spark, data_dir, date, keyword, ["sku_price"], all_terms=False)
     return rows.agg(
         F.count("*").alias("total"), F.max("score").alias("max_score"), F.max("sku_price").alias("max_price")
     )

@@ -50,6 +50,11 @@ def rank_rows(
     keys to sort them descending.
     """
     keys = list(group_keys) + list(order_keys)
+    # Both the count and the ranking read the input; when the session names a
+    # shared checkpoint folder it is materialized once there instead of being
+    # computed twice.
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
     n = df.count()
     if n <= rows_per_bucket:
         # Small enough for one task per group, or for the whole input.

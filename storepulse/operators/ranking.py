@@ -27,7 +27,18 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 2_000_000
 # Sampled keys per bucket, for even boundaries.
 SAMPLES_PER_BUCKET = 50
-MAX_BUCKETS = 4_096
+MAX_BUCKETS = 1_024
+
+
+def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Bucket ``lo``..``hi`` of ``key``: the number of sorted ``bounds`` not above it.
+
+    A balanced decision tree, so a row makes about log2(buckets) comparisons.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(key >= bounds[mid - 1], _bucket_of(key, bounds, mid, hi)).otherwise(_bucket_of(key, bounds, lo, mid - 1))
 
 
 def _positions_in_window(df: DataFrame, keys: Sequence[str], partition: Sequence[str], out: str) -> DataFrame:
@@ -67,11 +78,8 @@ def rank_rows(
     bounds = sorted(set(sample[i] for i in range(step, len(sample), step)))
 
     key = F.struct(*[F.col(k) for k in keys])
-    bucket: Column = F.lit(0)
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(keys, b)])
-        bucket = bucket + (key >= lit).cast("int")
-    bucketed = df.withColumn("_bucket", bucket)
+    literals = [F.struct(*[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(keys, b)]) for b in bounds]
+    bucketed = df.withColumn("_bucket", _bucket_of(key, literals, 0, len(literals)))
 
     counts = bucketed.groupBy(*group_keys, "_bucket").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*group_keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

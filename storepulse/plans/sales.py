@@ -138,21 +138,31 @@ def enrich_users(pairs: DataFrame, user_rows: DataFrame, as_of_ms: int) -> DataF
     the skew-join split of adaptive execution, and each sale meets only that
     user's few images.
     """
+    joined = _with_user_images(pairs, user_rows)
+    sale_cols = [c for c in pairs.columns]
+    user_struct = F.struct("u_seq", "u_pos", "u_id", "u_gender", "u_level", "u_birthday")
+    picked = joined.groupBy(*sale_cols).agg(F.max(F.when(F.col("u_id").isNotNull(), user_struct)).alias("u"))
+    return _user_fields(picked.select(*sale_cols, "u.*"), sale_cols, as_of_ms)
+
+
+def _with_user_images(pairs: DataFrame, user_rows: DataFrame) -> DataFrame:
+    """Left join of pairs with the buyer's images captured no later than the pair."""
     users = user_rows.select(
         F.col("id").alias("u_id"), F.col("gender").alias("u_gender"), F.col("user_level").alias("u_level"),
         F.col("birthday").alias("u_birthday"), F.col("seq").alias("u_seq"), F.col("row_pos").alias("u_pos"),
         F.col("ts").alias("u_ts"),
     )
-    joined = pairs.join(users, (F.col("user_id") == F.col("u_id")) & (F.col("u_ts") <= F.col("pair_ts")), "left")
-    sale_cols = [c for c in pairs.columns]
-    user_struct = F.struct("u_seq", "u_pos", "u_id", "u_gender", "u_level", "u_birthday")
-    picked = joined.groupBy(*sale_cols).agg(F.max(F.when(F.col("u_id").isNotNull(), user_struct)).alias("u"))
-    known = F.col("u").isNotNull()
-    return picked.select(
+    return pairs.join(users, (F.col("user_id") == F.col("u_id")) & (F.col("u_ts") <= F.col("pair_ts")), "left")
+
+
+def _user_fields(rows: DataFrame, sale_cols, as_of_ms: int) -> DataFrame:
+    """Replace the chosen image's ``u_*`` columns by the buyer fields (unknown: age 0, nulls)."""
+    known = F.col("u_id").isNotNull()
+    return rows.select(
         *sale_cols,
-        F.col("u.u_gender").alias("user_gender"),
-        F.col("u.u_level").alias("user_level"),
-        F.when(known, age_years(F.col("u.u_birthday"), as_of_ms)).otherwise(F.lit(0)).alias("user_age"),
+        F.col("u_gender").alias("user_gender"),
+        F.col("u_level").alias("user_level"),
+        F.when(known, age_years(F.col("u_birthday"), as_of_ms)).otherwise(F.lit(0)).alias("user_age"),
         known.alias("user_known"),
     )
 
@@ -163,11 +173,23 @@ def sale_rows(changes: DataFrame, within_ms: int = JOIN_WITHIN_MS, as_of: str =
     lines = distinct_images(changes, LINE_TABLE, ("INSERT",), ["id", "order_id", "sku_id", "sku_name", "order_price"])
     users = images(changes, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS)
     pairs = sale_pairs(orders, lines, within_ms)
-    enriched = enrich_users(pairs, users, epoch_millis(as_of))
-    latest = last_per_key(
-        enriched.drop("pair_ts"), ["doc_id"], ["line_seq", "line_pos", "order_seq", "order_pos"]
-    )
-    return latest.select(*SALE_COLUMNS)
+    return latest_enriched(pairs, users, epoch_millis(as_of)).select(*SALE_COLUMNS)
+
+
+def latest_enriched(pairs: DataFrame, user_rows: DataFrame, as_of_ms: int) -> DataFrame:
+    """One enriched row per ``doc_id`` in a single aggregate.
+
+    Ordering the joined rows by (line position, order position, buyer known,
+    buyer image position) and keeping the largest picks the latest pair of the
+    document and, within it, the latest buyer image captured by the pair's
+    time; a pair with no such image keeps its row with an unknown buyer.
+    """
+    joined = _with_user_images(pairs, user_rows)
+    known = F.col("u_id").isNotNull()
+    order = F.struct("line_seq", "line_pos", "order_seq", "order_pos", known.alias("k"), "u_seq", "u_pos")
+    payload = [c for c in pairs.columns if c not in ("doc_id", "pair_ts")] + ["u_id", "u_gender", "u_level", "u_birthday"]
+    picked = joined.groupBy("doc_id").agg(F.max_by(F.struct(*payload), order).alias("r")).select("doc_id", "r.*")
+    return _user_fields(picked, [c for c in pairs.columns if c != "pair_ts"], as_of_ms)
 
 
 def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,27 @@ BATCH_METRIC = "dau_batch"
 
 
 def _start(df: DataFrame, checkpoint_path: str, processing_time: str | None, mode: str, batch_fn: Callable | None = None, **sink) -> StreamingQuery:
+    """Start a query whose state is split into as many partitions as the cluster has task slots.
+
+    The state partition count is fixed in the checkpoint at the first start; it
+    is taken from ``spark.sql.shuffle.partitions`` then, so that setting is
+    pointed at the task-slot count just for the start.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        return _writer(df, checkpoint_path, processing_time, mode, batch_fn, **sink).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def state_partitions(spark) -> int:
+    """State partitions for new stream checkpoints: the cluster's task slots."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def _writer(df: DataFrame, checkpoint_path: str, processing_time: str | None, mode: str, batch_fn: Callable | None = None, **sink):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     if batch_fn is not None:
@@ -42,7 +63,7 @@ def _start(df: DataFrame, checkpoint_path: str, processing_time: str | None, mod
             writer = writer.partitionBy(*partition_by)
         for k, v in sink.items():
             writer = writer.option(k, v)
-    return writer.start()
+    return writer
 
 
 def _merge(table_path: str, staging_root: str, keys, order, partition_col: str, keep: str):

@@ -209,3 +209,26 @@ __all__ = [
     "sale_pairs",
     "sale_rows",
 ]
+
+
+TOP_PRODUCTS = 10
+
+
+def top_products_daily(spark: SparkSession, data_dir: str, top: int = TOP_PRODUCTS) -> DataFrame:
+    """Each day's best-selling products: sold lines and line value per ``sku_id``, top ``top`` by lines.
+
+    Counts are per (day, product) aggregates, so ranking them handles at most
+    the day's distinct products; ties go to the smaller ``sku_id``.
+    """
+    from pyspark.sql import Window
+
+    sold = sale_details(spark, data_dir).where(F.col("sku_id").isNotNull())
+    per_product = sold.groupBy("dt", "sku_id").agg(
+        F.count("*").alias("lines"), F.round(F.sum("sku_price"), 2).alias("line_value")
+    )
+    w = Window.partitionBy("dt").orderBy(F.col("lines").desc(), F.col("sku_id").asc())
+    return (
+        per_product.withColumn("pos", F.row_number().over(w))
+        .where(F.col("pos") <= top)
+        .select("dt", F.col("pos").cast("int"), "sku_id", "lines", "line_value")
+    )

@@ -15,6 +15,7 @@ CASES = {
     "device_coupon_windows": alerts.device_coupon_windows,
     "abuse_windows": alerts.abuse_windows,
     "coupon_abuse_alerts": alerts.coupon_abuse_alerts,
+    "alert_device_profile": alerts.alert_device_profile,
 }
 
 

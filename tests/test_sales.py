@@ -15,6 +15,7 @@ CASES = {
     "order_detail_interval_join": sales.order_detail_interval_join,
     "order_line_reconciliation": sales.order_line_reconciliation,
     "sale_details": sales.sale_details,
+    "top_products_daily": sales.top_products_daily,
 }
 
 

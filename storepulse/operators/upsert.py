@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.dedup import first_per_key, last_per_key
-from storepulse.session import hadoop_delete, hadoop_exists
+from storepulse.session import hadoop_delete, hadoop_exists, work_dir
 
 # The partitions one batch may touch; their values are passed as a filter.
 MAX_TOUCHED_PARTITIONS = 10_000
@@ -43,15 +43,16 @@ def upsert(
     keys: Sequence[str],
     order: Sequence[str],
     partition_col: str,
-    staging_path: str,
     keep: str = "last",
 ) -> int:
     """Merge ``batch`` into the table at ``table_path``; returns the number of touched partitions.
 
     ``keep`` is ``last`` (largest ``order`` wins) or ``first`` (smallest wins).
-    ``staging_path`` must be a new folder name for this call.
+    The merged partitions are staged in a new folder under the session's
+    checkpoint root, which this call creates and removes.
     """
     spark = batch.sparkSession
+    staging_path = work_dir(spark, "upsert-staging")
     pick = last_per_key if keep == "last" else first_per_key
     reduced = pick(batch, keys, order)
     touched = [r[0] for r in reduced.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]

@@ -2,8 +2,8 @@
 
 Every load is a keyed merge (``operators.upsert``), so running it again, or
 on input that repeats rows, leaves the table unchanged, and a load of older
-data never overwrites newer rows.  Each takes the destination folder and a
-staging folder name for this run.
+data never overwrites newer rows.  Each takes the destination folder; merges are
+staged under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from storepulse.plans import orders as order_plans
 from storepulse.plans import users as user_plans
 from storepulse.plans.dau import DAY_KEYS, FIRST_ORDER
 from storepulse.plans.logs import LAUNCH_COLUMNS, launches
-from storepulse.session import work_dir
 
 
 def load_daily_active_devices(spark: SparkSession, data_dir: str, table_path: str) -> int:
     """Merge the device-day table into ``table_path`` (partitioned by ``log_date``; earliest launch wins)."""
     rows = dau_plans.daily_active_devices(spark, data_dir)
-    return upsert(rows, table_path, DAY_KEYS, FIRST_ORDER, "log_date", work_dir(spark, "dau-staging"), "first")
+    return upsert(rows, table_path, DAY_KEYS, FIRST_ORDER, "log_date", "first")
 
 
 def backfill_late_device_days(spark: SparkSession, data_dir: str, table_path: str, lateness_ms: int = MS_PER_DAY) -> int:
@@ -36,19 +35,19 @@ def backfill_late_device_days(spark: SparkSession, data_dir: str, table_path: st
     """
     affected = dau_plans.dau_late_backfill(spark, data_dir, lateness_ms).select(*DAY_KEYS, F.col("msg_id_full").alias("msg_id"))
     full = launches(spark, data_dir).select(*LAUNCH_COLUMNS).join(affected, [*DAY_KEYS, "msg_id"], "left_semi")
-    return upsert(full, table_path, DAY_KEYS, FIRST_ORDER, "log_date", work_dir(spark, "dau-backfill"), "first")
+    return upsert(full, table_path, DAY_KEYS, FIRST_ORDER, "log_date", "first")
 
 
 def store_alert_documents(spark: SparkSession, data_dir: str, table_path: str) -> int:
     """Store coupon alerts as documents keyed by ``doc_id`` (latest window wins), bucketed by id."""
     docs = alert_plans.coupon_abuse_alerts(spark, data_dir).withColumn("bucket", key_bucket(["doc_id"]))
-    return upsert(docs, table_path, ["doc_id"], ["ts"], "bucket", work_dir(spark, "alerts-staging"), "last")
+    return upsert(docs, table_path, ["doc_id"], ["ts"], "bucket", "last")
 
 
 def store_user_dimension(spark: SparkSession, data_dir: str, table_path: str) -> int:
     """Store the user lookup table keyed by ``id`` (larger log position wins), bucketed by id."""
     users = user_plans.user_images(spark, data_dir).withColumn("bucket", key_bucket(["id"]))
-    return upsert(users, table_path, ["id"], ["seq", "row_pos"], "bucket", work_dir(spark, "users-staging"), "last")
+    return upsert(users, table_path, ["id"], ["seq", "row_pos"], "bucket", "last")
 
 
 def store_order_table(spark: SparkSession, data_dir: str, table_path: str, rejects_path: str) -> int:
@@ -61,7 +60,7 @@ def store_order_table(spark: SparkSession, data_dir: str, table_path: str, rejec
     checked = order_plans.checked_orders(spark, data_dir)
     accepted = order_plans.clean_orders(checked.where(F.col("reason").isNull()).select(*checked.columns))
     positioned = accepted.join(checked.select("id", "seq", "row_pos"), "id")
-    n = upsert(positioned, table_path, ["id"], ["seq", "row_pos"], "create_date", work_dir(spark, "orders-staging"), "last")
+    n = upsert(positioned, table_path, ["id"], ["seq", "row_pos"], "create_date", "last")
     write_rejects(order_plans.order_rejects(spark, data_dir), rejects_path)
     return n
 

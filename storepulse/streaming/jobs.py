@@ -66,11 +66,11 @@ def _writer(df: DataFrame, checkpoint_path: str, processing_time: str | None, mo
     return writer
 
 
-def _merge(table_path: str, staging_root: str, keys, order, partition_col: str, keep: str):
+def _merge(table_path: str, keys, order, partition_col: str, keep: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert(batch, table_path, keys, order, partition_col, f"{staging_root}/{batch_id}", keep)
+            upsert(batch, table_path, keys, order, partition_col, keep)
         finally:
             batch.unpersist()
 
@@ -105,7 +105,7 @@ def start_daily_active_devices(
         .select(*LAUNCH_COLUMNS)
         .observe(BATCH_METRIC, F.count(F.lit(1)).alias("rows"))
     )
-    merge = _merge(table_path, f"{checkpoint_path}-staging", DAY_KEYS, FIRST_ORDER, "log_date", "first")
+    merge = _merge(table_path, DAY_KEYS, FIRST_ORDER, "log_date", "first")
     return _start(first, checkpoint_path, processing_time, "update", merge)
 
 
@@ -151,7 +151,7 @@ def start_coupon_alerts(
         docs = throttle(alert_documents(abusive(batch))).withColumn("bucket", key_bucket(["doc_id"]))
         docs = docs.persist()
         try:
-            upsert(docs, table_path, ["doc_id"], ["ts"], "bucket", f"{checkpoint_path}-staging/{batch_id}", "last")
+            upsert(docs, table_path, ["doc_id"], ["ts"], "bucket", "last")
         finally:
             docs.unpersist()
 
@@ -187,7 +187,7 @@ def start_user_dimension(
 ) -> StreamingQuery:
     """Maintain the user table: latest image per id by log position, bucketed by id."""
     users = images(changes, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS).withColumn("bucket", key_bucket(["id"]))
-    merge = _merge(table_path, f"{checkpoint_path}-staging", ["id"], ["seq", "row_pos"], "bucket", "last")
+    merge = _merge(table_path, ["id"], ["seq", "row_pos"], "bucket", "last")
     return _start(users, checkpoint_path, processing_time, "update", merge)
 
 
@@ -197,7 +197,7 @@ def start_order_table(
     """Maintain the latest order image per id (bucketed by id); the order table and
     its rejects are views of it (``plans.orders.with_order_reason``)."""
     orders = images(changes, ORDER_TABLE, ("INSERT",), ORDER_FIELDS).withColumn("bucket", key_bucket(["id"]))
-    merge = _merge(table_path, f"{checkpoint_path}-staging", ["id"], ["seq", "row_pos"], "bucket", "last")
+    merge = _merge(table_path, ["id"], ["seq", "row_pos"], "bucket", "last")
     return _start(orders, checkpoint_path, processing_time, "update", merge)
 
 
@@ -232,13 +232,12 @@ def start_sale_details(
             user_rows = batch.where(F.col("kind") == "user").select(
                 F.col("u_id_raw").alias("id"), *[c for c in USER_FIELDS if c != "id"], "seq", "row_pos", "ts"
             ).withColumn("bucket", key_bucket(["id"]))
-            upsert(user_rows, users_path, ["id"], ["seq", "row_pos"], "bucket", f"{checkpoint_path}-staging/u{batch_id}", "last")
+            upsert(user_rows, users_path, ["id"], ["seq", "row_pos"], "bucket", "last")
             sale = batch.where(F.col("kind") == "sale").select(*pairs.columns).drop("kind")
             known = _read_users(batch.sparkSession, users_path, user_rows.schema)
             enriched = enrich_users(sale, known, as_of_ms).drop("pair_ts").withColumn("bucket", key_bucket(["doc_id"]))
             upsert(
-                enriched, sales_path, ["doc_id"], ["line_seq", "line_pos", "order_seq", "order_pos"], "bucket",
-                f"{checkpoint_path}-staging/s{batch_id}", "last",
+                enriched, sales_path, ["doc_id"], ["line_seq", "line_pos", "order_seq", "order_pos"], "bucket", "last",
             )
         finally:
             batch.unpersist()

@@ -34,6 +34,7 @@ def _ms(h, m, s):
 
 
 def _alerts(spark, rows):
+    """Alerts from event rows the tests make up."""
     df = spark.createDataFrame(rows, "mid string, uid string, evid string, itemid string, dt long")
     return alerts.throttle(alerts.alert_documents(alerts.abusive(alerts.window_summaries(df)))).collect()
 

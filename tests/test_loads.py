@@ -33,7 +33,7 @@ def test_backfill_corrects_on_time_only_table(spark, odd_dir, scratch):
     rows = launches(spark, odd_dir, "arrived_at")
     on_time = rows.where(F.unix_millis(F.col("arrived_at").cast("timestamp")) - F.col("dt") <= 86_400_000)
     stream_like = dau.first_launches(on_time)
-    upsert(stream_like, table, ["log_date", "mid"], ["dt", "msg_id"], "log_date", work_dir(spark, "t"), "first")
+    upsert(stream_like, table, ["log_date", "mid"], ["dt", "msg_id"], "log_date", "first")
     loads.backfill_late_device_days(spark, odd_dir, table)
     got = read_upserted(spark, table, stream_like.schema)
     want = dau.daily_active_devices(spark, odd_dir)

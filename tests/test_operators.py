@@ -24,6 +24,7 @@ def _messages(spark, rows):
 
 def test_first_launch_is_earliest_not_first_arrived(spark):
     """A 10:00 launch followed by a late 09:00 launch keeps 09:00; a 23:00 launch stays separate."""
+    # Log messages made up for the test.
     rows = [
         (1, "startup", '{"mid":"a","dt":%d}' % _ms(2020, 2, 25, 10)),
         (2, "startup", '{"mid":"a","dt":"%d"}' % _ms(2020, 2, 25, 9)),
@@ -61,6 +62,7 @@ def test_stamping_routes_on_exact_type(spark):
 
 def test_change_routing(spark):
     """Order insert of 2 rows, order update, user update, user delete and another table: 2 orders and 1 user."""
+    # Change entries made up for the test.
 
     def image(**kv):
         return [{"name": k, "value": v} for k, v in kv.items()]
@@ -103,7 +105,7 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     first = spark.createDataFrame([("a", 1, 5, "d1"), ("b", 2, 1, "d1")], schema)
     older = spark.createDataFrame([("a", 9, 3, "d1"), ("c", 3, 1, "d2")], schema)
     for batch in (first, older, first, older):
-        upsert(batch, table, ["k"], ["seq"], "day", f"{table}-staging-{uuid.uuid4().hex}", "last")
+        upsert(batch, table, ["k"], ["seq"], "day", "last")
     got = sorted(tuple(r) for r in read_upserted(spark, table, first.schema).collect())
     assert got == [("a", 1, 5, "d1"), ("b", 2, 1, "d1"), ("c", 3, 1, "d2")]
 

@@ -42,7 +42,7 @@ def test_odd_tables(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
-def test_capture_matches_reference(spark, request, folder):
+def test_capture_matches_statement(spark, request, folder):
     """Captured JSON is compared as parsed objects; key order and spacing are free."""
     data_dir = request.getfixturevalue(folder)
     got = changes.capture_order_changes(spark, data_dir).collect()

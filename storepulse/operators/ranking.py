@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.session import context_checkpoint_dir
+
 # Rows one window task may hold before the order is split into buckets.
 ROWS_PER_BUCKET = 2_000_000
 # Sampled keys per bucket, for even boundaries.
@@ -64,7 +66,7 @@ def rank_rows(
     # Both the count and the ranking read the input; when the session names a
     # shared checkpoint folder it is materialized once there instead of being
     # computed twice.
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if context_checkpoint_dir(df.sparkSession):
         df = df.checkpoint(eager=True)
     n = df.count()
     if n <= rows_per_bucket:

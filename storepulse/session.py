@@ -12,9 +12,36 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, or None when none is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
+    return root or None
+
+
+def context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder ``DataFrame.checkpoint`` writes to, or None when the context has none."""
+    try:
+        return spark.sparkContext.getCheckpointDir() or None
+    except Exception:
+        return None
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Parallel task slots of the cluster (falls back to the shuffle partition setting)."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; an error when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = configured_checkpoint_dir(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stream or upsert jobs")
     return root.rstrip("/")

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse.session import task_slots
+
 # Unique (or copy-grouping) id column of the raw tables whose rows carry JSON
 # or nested images; parsing them is the costly step of most jobs.
 SPREAD_KEYS = {"log_messages": "msg_id", "collector_posts": "post_id", "db_changes": "seq"}
@@ -27,8 +29,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     The shuffle happens only in that case, so it is small or it buys
     parallelism for the CPU-heavy parsing that follows.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    slots = task_slots(df.sparkSession)
+    try:
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access leave the scan as it is.
+        return df
+    if scanned < slots:
         return df.repartition(slots, key)
     return df
 

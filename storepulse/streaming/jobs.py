@@ -25,6 +25,7 @@ from storepulse.plans.dau import DAY_KEYS, FIRST_ORDER
 from storepulse.plans.logs import LAUNCH_COLUMNS, EVENT_TOPIC, launches_from, with_record
 from storepulse.plans.sales import JOIN_WITHIN_MS, enrich_users, sale_pairs
 from storepulse.functions.timefmt import epoch_millis
+from storepulse.session import task_slots
 
 BATCH_METRIC = "dau_batch"
 
@@ -47,7 +48,7 @@ def _start(df: DataFrame, checkpoint_path: str, processing_time: str | None, mod
 
 def state_partitions(spark) -> int:
     """State partitions for new stream checkpoints: the cluster's task slots."""
-    return max(1, spark.sparkContext.defaultParallelism)
+    return task_slots(spark)
 
 
 def _writer(df: DataFrame, checkpoint_path: str, processing_time: str | None, mode: str, batch_fn: Callable | None = None, **sink):

@@ -76,3 +76,27 @@ def upsert(
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     hadoop_delete(spark, staging_path)
     return len(touched)
+
+
+def append_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder of a keyed change log.
+
+    A stream's batch writes only its own rows (cost grows with the batch, not
+    the table); a batch replayed after a failure has the same id and data and
+    rewrites the same folder, so nothing is added twice.
+    """
+    batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+
+
+def read_latest(spark, log_path: str, schema, keys: Sequence[str], order: Sequence[str], keep: str = "last") -> DataFrame:
+    """The table a keyed change log stands for: per key the first or last row by ``order``.
+
+    The choice is a partially aggregated ``min_by``/``max_by``, so reading
+    combines map-side and does not depend on batch order.
+    """
+    from pyspark.sql import types as T
+
+    struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    rows = spark.read.schema(struct).parquet(log_path).select(*struct.fieldNames())
+    pick = last_per_key if keep == "last" else first_per_key
+    return pick(rows, keys, order)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.operators.upsert import key_bucket, upsert
+from storepulse.operators.dedup import first_per_key, last_per_key
+from storepulse.operators.upsert import append_batch, read_latest
 from storepulse.plans.alerts import abusive, alert_documents, throttle, window_summaries
 from storepulse.plans.changes import (
     LINE_TABLE,
@@ -67,15 +68,14 @@ def _writer(df: DataFrame, checkpoint_path: str, processing_time: str | None, mo
     return writer
 
 
-def _merge(table_path: str, keys, order, partition_col: str, keep: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert(batch, table_path, keys, order, partition_col, keep)
-        finally:
-            batch.unpersist()
+def _append(log_path: str, keys, order, keep: str):
+    """A foreachBatch writer: the batch reduced per key, appended under its batch id."""
+    pick = last_per_key if keep == "last" else first_per_key
 
-    return merge
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(pick(batch, keys, order), log_path, batch_id)
+
+    return write
 
 
 def start_daily_active_devices(
@@ -89,8 +89,9 @@ def start_daily_active_devices(
 
     A watermarked aggregation keeps the running earliest launch per device-day
     (state for a day is dropped once the watermark passes it) and emits the
-    device-days each micro-batch changed; those are merged into the table
-    partitioned by ``log_date``, where the earliest launch wins.  The number of
+    device-days each micro-batch changed; each batch appends those rows under
+    its batch id, and the table is ``read_latest`` of that log with the
+    earliest launch winning, so a batch costs what it changed.  The number of
     emitted rows per micro-batch is published as the observed metric
     ``dau_batch``.
     """
@@ -106,8 +107,8 @@ def start_daily_active_devices(
         .select(*LAUNCH_COLUMNS)
         .observe(BATCH_METRIC, F.count(F.lit(1)).alias("rows"))
     )
-    merge = _merge(table_path, DAY_KEYS, FIRST_ORDER, "log_date", "first")
-    return _start(first, checkpoint_path, processing_time, "update", merge)
+    write = _append(table_path, DAY_KEYS, FIRST_ORDER, "first")
+    return _start(first, checkpoint_path, processing_time, "update", write)
 
 
 def batch_counts(query: StreamingQuery) -> list[tuple[int, int]]:
@@ -131,8 +132,9 @@ def start_coupon_alerts(
 
     Emitting only closed windows means a later item view can still veto a
     window before it alerts.  The watermark is taken before validity filters,
-    so idle-topic heartbeats also advance it.  Alerts are upserted by
-    ``doc_id`` (one per device-minute, latest window wins).
+    so idle-topic heartbeats also advance it.  Alert documents are appended per
+    batch; reading them latest-per-``doc_id`` (by ``ts``) gives one per
+    device-minute, the latest window winning.
     """
     parsed = with_record(messages.where(F.col("topic") == EVENT_TOPIC).select("value"))
     timed = parsed.withColumn("event_time", F.timestamp_millis(F.col("dt"))).withWatermark("event_time", lateness)
@@ -148,15 +150,10 @@ def start_coupon_alerts(
     )
     summaries = window_summaries(events)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        docs = throttle(alert_documents(abusive(batch))).withColumn("bucket", key_bucket(["doc_id"]))
-        docs = docs.persist()
-        try:
-            upsert(docs, table_path, ["doc_id"], ["ts"], "bucket", "last")
-        finally:
-            docs.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(throttle(alert_documents(abusive(batch))), table_path, batch_id)
 
-    return _start(summaries, checkpoint_path, processing_time, "append", merge)
+    return _start(summaries, checkpoint_path, processing_time, "append", write)
 
 
 def deduplicated_entries(changes: DataFrame, lateness: str) -> DataFrame:
@@ -186,20 +183,20 @@ def start_change_capture(
 def start_user_dimension(
     changes: DataFrame, table_path: str, checkpoint_path: str, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Maintain the user table: latest image per id by log position, bucketed by id."""
-    users = images(changes, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS).withColumn("bucket", key_bucket(["id"]))
-    merge = _merge(table_path, ["id"], ["seq", "row_pos"], "bucket", "last")
-    return _start(users, checkpoint_path, processing_time, "update", merge)
+    """Maintain the user table: images appended per batch, read latest per id by log position."""
+    users = images(changes, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS)
+    write = _append(table_path, ["id"], ["seq", "row_pos"], "last")
+    return _start(users, checkpoint_path, processing_time, "update", write)
 
 
 def start_order_table(
     changes: DataFrame, table_path: str, checkpoint_path: str, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Maintain the latest order image per id (bucketed by id); the order table and
-    its rejects are views of it (``plans.orders.with_order_reason``)."""
-    orders = images(changes, ORDER_TABLE, ("INSERT",), ORDER_FIELDS).withColumn("bucket", key_bucket(["id"]))
-    merge = _merge(table_path, ["id"], ["seq", "row_pos"], "bucket", "last")
-    return _start(orders, checkpoint_path, processing_time, "update", merge)
+    """Maintain order images per batch; read latest per id, the order table and its
+    rejects are views of them (``plans.orders.with_order_reason``)."""
+    orders = images(changes, ORDER_TABLE, ("INSERT",), ORDER_FIELDS)
+    write = _append(table_path, ["id"], ["seq", "row_pos"], "last")
+    return _start(orders, checkpoint_path, processing_time, "update", write)
 
 
 def start_sale_details(
@@ -212,12 +209,13 @@ def start_sale_details(
     age_as_of: str = "2025-03-10 00:00:00",
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Join orders and lines as they arrive, enrich with users, upsert sale documents.
+    """Join orders and lines as they arrive, enrich with users, append sale documents.
 
     Orders and lines wait for each other in the stream-stream join's state for
     ``within_ms`` of event time beyond the watermark, then are dropped.  User
-    images travel in the same micro-batch, so each batch first merges them into
-    the user table and then looks up the buyers of its pairs.
+    images travel in the same micro-batch, so each batch first appends them to
+    the user log and then looks up its buyers (latest image per id, read only
+    for the ids the batch needs).  Documents are read latest per ``doc_id``.
     """
     entries = deduplicated_entries(changes, lateness)
     orders = images(entries, ORDER_TABLE, ("INSERT",), ["id", "order_status", "create_time", "user_id"])
@@ -227,32 +225,27 @@ def start_sale_details(
     both = pairs.unionByName(users.withColumnRenamed("id", "u_id_raw"), allowMissingColumns=True)
     as_of_ms = epoch_millis(age_as_of)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             user_rows = batch.where(F.col("kind") == "user").select(
                 F.col("u_id_raw").alias("id"), *[c for c in USER_FIELDS if c != "id"], "seq", "row_pos", "ts"
-            ).withColumn("bucket", key_bucket(["id"]))
-            upsert(user_rows, users_path, ["id"], ["seq", "row_pos"], "bucket", "last")
+            )
+            # Users first, so this batch's sales see this batch's user changes.
+            append_batch(last_per_key(user_rows, ["id"], ["seq", "row_pos"]), users_path, batch_id)
             sale = batch.where(F.col("kind") == "sale").select(*pairs.columns).drop("kind")
-            known = _read_users(batch.sparkSession, users_path, user_rows.schema)
-            enriched = enrich_users(sale, known, as_of_ms).drop("pair_ts").withColumn("bucket", key_bucket(["doc_id"]))
-            upsert(
-                enriched, sales_path, ["doc_id"], ["line_seq", "line_pos", "order_seq", "order_pos"], "bucket", "last",
+            buyers = sale.select(F.col("user_id").alias("id")).distinct()
+            known = read_latest(batch.sparkSession, users_path, user_rows.schema, ["id"], ["seq", "row_pos"]).join(
+                buyers, "id", "left_semi"
+            )
+            enriched = enrich_users(sale, known, as_of_ms).drop("pair_ts")
+            append_batch(
+                last_per_key(enriched, ["doc_id"], ["line_seq", "line_pos", "order_seq", "order_pos"]), sales_path, batch_id
             )
         finally:
             batch.unpersist()
 
-    return _start(both, checkpoint_path, processing_time, "append", merge)
-
-
-def _read_users(spark, users_path: str, schema) -> DataFrame:
-    from storepulse.operators.upsert import read_upserted
-    from storepulse.session import hadoop_exists
-
-    if hadoop_exists(spark, users_path):
-        return read_upserted(spark, users_path, schema)
-    return spark.createDataFrame([], schema)
+    return _start(both, checkpoint_path, processing_time, "append", write)
 
 
 def start_collector(

@@ -80,3 +80,12 @@ def test_incremental_batches_equal_closed_form(spark, small_dir):
     want = sorted((r["log_date"], r["mid"], r["dt"], r["msg_id"]) for r in closed.collect())
     got = sorted((r["log_date"], r["mid"], r["dt"], r["msg_id"]) for r in added)
     assert got == want
+
+
+def test_larger_lateness_gives_subset(spark, odd_dir):
+    hour = 3_600_000
+    small = dau.dau_late_backfill(spark, odd_dir, lateness_ms=hour)
+    large = dau.dau_late_backfill(spark, odd_dir, lateness_ms=48 * hour)
+    keys = ["log_date", "mid"]
+    assert large.select(*keys).exceptAll(small.select(*keys)).count() == 0
+    assert small.count() >= large.count()

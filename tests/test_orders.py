@@ -82,3 +82,9 @@ def test_snapshot_after_last_change_equals_dimension(spark, odd_dir):
     late = users.user_dimension_as_of(spark, odd_dir, "2030-01-01 00:00:00")
     assert late.exceptAll(users.user_dimension(spark, odd_dir)).count() == 0
     assert users.user_dimension(spark, odd_dir).exceptAll(late).count() == 0
+
+
+def test_later_snapshot_never_loses_an_id(spark, odd_dir):
+    early = users.user_dimension_as_of(spark, odd_dir, "2025-03-05 00:00:00").select("id")
+    late = users.user_dimension_as_of(spark, odd_dir, "2025-03-08 00:00:00").select("id")
+    assert early.exceptAll(late).count() == 0 and late.count() >= early.count()

@@ -118,10 +118,9 @@ def scored_hits(docs: DataFrame, queries: DataFrame, scope: str = "dt", payload=
             ).alias("w"),
         )
     )
-    # Payload columns depend on doc_id alone; carrying them with first() keeps
-    # the grouping key narrow.
-    return contrib.groupBy("qkey", "doc_id", "n_terms").agg(
-        *[F.first(c).alias(c) for c in payload],
+    # Payload columns depend on doc_id alone, so grouping by them changes no
+    # group and keeps a hash aggregate (no sort-based first()).
+    return contrib.groupBy("qkey", "doc_id", "n_terms", *payload).agg(
         F.count("*").cast("int").alias("n_matched"),
         F.sum("w").alias("score"),
     )

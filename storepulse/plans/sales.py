@@ -17,9 +17,7 @@ from storepulse.functions.people import age_years
 from storepulse.functions.timefmt import epoch_millis, millis_of_timestamp
 from storepulse.operators.dedup import last_per_key
 from storepulse.plans.changes import (
-    LINE_FIELDS,
     LINE_TABLE,
-    ORDER_FIELDS,
     ORDER_TABLE,
     USER_FIELDS,
     USER_TABLE,
@@ -197,19 +195,6 @@ def sale_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_rows(read_changes(spark, data_dir))
 
 
-__all__ = [
-    "LINE_FIELDS",
-    "ORDER_FIELDS",
-    "SALE_COLUMNS",
-    "enrich_users",
-    "interval_join",
-    "order_detail_interval_join",
-    "order_line_reconciliation",
-    "sale_details",
-    "sale_pairs",
-    "sale_rows",
-]
-
 
 TOP_PRODUCTS = 10
 

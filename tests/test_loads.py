@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from storepulse.operators.upsert import read_upserted, upsert
 from storepulse.plans import alerts, dau, loads, users
 from storepulse.plans.logs import launches
-from storepulse.session import work_dir
 
 
 def _path(scratch, name):

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions.ids import sale_id
 from storepulse.functions.orders import price_double
 from storepulse.functions.people import age_years
 from storepulse.functions.timefmt import epoch_millis, millis_of_timestamp
@@ -111,7 +112,7 @@ def sale_pairs(orders: DataFrame, lines: DataFrame, within_ms: int = JOIN_WITHIN
     )
     pairs = interval_join(o, line, within_ms)
     return pairs.select(
-        F.concat_ws("-", F.col("o.id"), F.col("order_detail_id")).alias("doc_id"),
+        sale_id(F.col("o.id"), F.col("order_detail_id")).alias("doc_id"),
         "order_detail_id",
         F.col("o.id").alias("order_id"),
         "order_status",

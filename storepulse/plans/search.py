@@ -15,7 +15,7 @@ serves a single search and a batch of logged requests alike:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.people import (
@@ -126,10 +126,15 @@ def scored_hits(docs: DataFrame, queries: DataFrame, scope: str = "dt", payload=
     )
 
 
+def term_filter(column: str, *values) -> Column:
+    """Exact match of a field on one or more values; it filters without scoring."""
+    return F.col(column).isin(*values)
+
+
 def day_corpus(spark: SparkSession, data_dir: str, date: str) -> tuple[DataFrame, str]:
     """The tokenized sale rows of one day, and the analyzer pattern."""
     pattern = analyzer_pattern(spark, data_dir)
-    sales = sale_rows(read_changes(spark, data_dir)).where(F.col("dt") == date)
+    sales = sale_rows(read_changes(spark, data_dir)).where(term_filter("dt", date))
     return corpus(sales, pattern), pattern
 
 
@@ -307,3 +312,47 @@ def search_all_collections(spark: SparkSession, data_dir: str, keyword: str = DE
     )
     hits = scored_hits(docs, queries, scope="collection")
     return hits.select(F.col("qkey").alias("collection"), "doc_id", "n_matched", "score")
+
+
+
+def faceted_search(
+    docs: DataFrame,
+    text_col: str,
+    keyword: str,
+    pattern: str,
+    facets=(),
+    metric_col: str | None = None,
+    page: int = 1,
+    size: int = 10,
+    where=None,
+    id_col: str = "doc_id",
+) -> dict[str, DataFrame]:
+    """Keyword search with facets over any table, the shape of a search response.
+
+    ``where`` is an unscored filter (for example ``term_filter``); documents
+    match when they share a token with ``keyword``.  Returns lazy DataFrames:
+    ``summary`` (total hits, best score, maximum of ``metric_col``), ``hits``
+    (one page, best first, with ``rank``) and ``facets`` (top values per
+    ``(column, size)`` facet).
+    """
+    if page < 1 or size < 1:
+        raise ValueError("page and size must be at least 1")
+    spark = docs.sparkSession
+    base = docs.where(where) if where is not None else docs
+    payload = [c for c in base.columns if c not in (id_col, text_col)]
+    corpus_rows = base.select(
+        F.col(id_col).alias("doc_id"), *payload, F.lit("all").alias("dt"),
+        tokens(F.col(text_col), pattern).alias("tokens"),
+    ).withColumn("dl", F.size("tokens"))
+    query = spark.range(1).select(
+        F.lit(0).cast("bigint").alias("qkey"), F.lit("all").alias("dt"), query_tokens(F.lit(keyword), pattern).alias("qtokens")
+    )
+    hits = scored_hits(corpus_rows, query, payload=payload).drop("qkey", "n_terms")
+    metric = F.max(metric_col) if metric_col else F.lit(None)
+    summary = hits.agg(F.count("*").alias("total"), F.max("score").alias("max_score"), metric.alias("max_metric"))
+    offset = (page - 1) * size
+    top = hits.orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("doc_id").asc()).offset(offset).limit(size)
+    page_rows = top.select(
+        (F.row_number().over(_page_window()) + F.lit(offset)).cast("int").alias("rank"), "doc_id", "score", *payload
+    )
+    return {"summary": summary, "hits": page_rows, "facets": facet_buckets(hits, list(facets))}

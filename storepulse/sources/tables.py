@@ -49,3 +49,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     if key is not None and key in df.columns:
         df = spread(df, key)
     return df
+
+
+def scan_day(spark: SparkSession, table_path: str, day: str, day_col: str = "log_date", schema=None) -> DataFrame:
+    """One day of a day-partitioned result table; the filter prunes to that partition.
+
+    ``schema`` (DDL or StructType) keeps the day column as text instead of a
+    guessed date type.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(table_path)
+    return df.where(F.col(day_col).cast("string") == day)

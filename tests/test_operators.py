@@ -161,3 +161,16 @@ def test_topic_and_table_filters_reach_the_scan(spark, small_dir):
 def test_record_parsed_once_per_message(spark, small_dir):
     plan = _plan(logs.launches(spark, small_dir))
     assert plan.count("from_json(") == 1
+
+
+def test_scan_day_reads_one_partition(spark, scratch):
+    from storepulse.sources.tables import scan_day
+
+    table = f"{scratch}/days-{uuid.uuid4().hex}"
+    spark.createDataFrame([("2025-03-04", 1), ("2025-03-05", 2)], "log_date string, n long").write.partitionBy(
+        "log_date"
+    ).parquet(table)
+    day = scan_day(spark, table, "2025-03-05", schema="n long, log_date string")
+    assert [r["n"] for r in day.collect()] == [2]
+    leaves = day._jdf.queryExecution().sparkPlan().collectLeaves()
+    assert "2025-03-05" in leaves.apply(0).partitionFilters().toString()

@@ -104,3 +104,22 @@ def test_search_all_collections_brute_force(spark, small_dir):
     want = {(r["collection"], r["doc_id"]): len(q & set(r["t"])) for r in tokd if q & set(r["t"])}
     got = {(r["collection"], r["doc_id"]): r["n_matched"] for r in search.search_all_collections(spark, small_dir).collect()}
     assert got == want and {c for c, _ in got} == {"sale_details", "coupon_alerts"}
+
+
+def test_faceted_search_over_any_table(spark):
+    """Brute-force check of the generic search on documents made up for the test."""
+    docs = spark.createDataFrame(
+        [("1", "red widget", "F", 10.0, "c1"), ("2", "red gear", "M", 30.0, "c1"),
+         ("3", "bored widgets", "F", 20.0, "c2"), ("4", "blue widget", None, 5.0, "c1")],
+        "doc_id string, name string, gender string, price double, class_id string",
+    )
+    out = search.faceted_search(
+        docs, "name", "Widget RED", token_pattern(), facets=[("gender", 2)], metric_col="price",
+        page=1, size=2, where=search.term_filter("class_id", "c1"),
+    )
+    summary = out["summary"].first()
+    assert summary["total"] == 3 and summary["max_metric"] == 30.0
+    hits = out["hits"].collect()
+    assert [r["rank"] for r in hits] == [1, 2] and hits[0]["doc_id"] == "1"
+    facets = {(r["bucket"], r["n"]) for r in out["facets"].collect()}
+    assert facets == {("F", 1), ("M", 1)}

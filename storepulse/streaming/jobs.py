@@ -253,21 +253,29 @@ def start_collector(
 ) -> StreamingQuery:
     """Stamp, route, archive and quarantine posts as they arrive.
 
-    Each micro-batch writes its records, archive lines and quarantine under
-    folders named by the batch id, replacing them when a batch is replayed, so
-    a record is never published or archived twice.
+    Each micro-batch writes its records under ``topic=…/batch_id=…``, its
+    archive lines under ``log_date=…/batch_id=…`` and its quarantine under
+    ``batch_id=…``; a replayed batch replaces only its own folders, so a record
+    is never published or archived twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            records = stamp_and_route(batch)
-            records.write.mode("overwrite").partitionBy("topic").parquet(f"{out_path}/records/batch_id={batch_id}")
-            records.select("log_date", F.col("value").alias("line")).write.mode("overwrite").partitionBy(
-                "log_date"
-            ).text(f"{out_path}/archive/batch_id={batch_id}")
-            quarantine(batch).write.mode("overwrite").parquet(f"{out_path}/quarantine/batch_id={batch_id}")
+            records = stamp_and_route(batch).withColumn("batch_id", F.lit(batch_id))
+            # Only this batch's (topic or day, batch) folders are replaced on replay.
+            records.write.mode("overwrite").partitionBy("topic", "batch_id").parquet(f"{out_path}/records")
+            records.select("log_date", "batch_id", F.col("value").alias("line")).write.mode("overwrite").partitionBy(
+                "log_date", "batch_id"
+            ).text(f"{out_path}/archive")
+            quarantine(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy(
+                "batch_id"
+            ).parquet(f"{out_path}/quarantine")
         finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             batch.unpersist()
 
     return _start(posts.select("post_id", "received_at", "body"), checkpoint_path, processing_time, "append", write)

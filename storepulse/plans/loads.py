@@ -68,3 +68,24 @@ def store_order_table(spark: SparkSession, data_dir: str, table_path: str, rejec
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Write a rejects output (rows with their reason), replacing what an earlier run wrote."""
     rejects.write.mode("overwrite").parquet(path)
+
+
+def fold_change_log(
+    spark: SparkSession,
+    log_path: str,
+    schema,
+    keys,
+    order,
+    table_path: str,
+    partition_col: str,
+    keep: str = "last",
+) -> int:
+    """Fold a stream's per-batch change log into a partitioned table.
+
+    Readers of a busy stream's output can read the folded table, which a
+    periodic batch run keeps up to date; folding the same log twice changes
+    nothing because both the log reading and the merge keep one row per key.
+    """
+    from storepulse.operators.upsert import read_latest
+
+    return upsert(read_latest(spark, log_path, schema, keys, order, keep), table_path, keys, order, partition_col, keep)

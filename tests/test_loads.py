@@ -61,3 +61,16 @@ def test_order_store_and_rejects(spark, odd_dir, scratch):
     got = read_upserted(spark, table, T.StructType([f for f in want.schema.fields]).add("seq", T.LongType()).add("row_pos", T.IntegerType()))
     assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == want.count()
     assert spark.read.parquet(rejects).count() == orders.order_rejects(spark, odd_dir).count()
+
+
+def test_fold_change_log_twice(spark, scratch):
+    from storepulse.operators.upsert import append_batch
+
+    log, table = _path(scratch, "log"), _path(scratch, "folded")
+    schema = "k string, v long, seq long, day string"
+    append_batch(spark.createDataFrame([("a", 1, 2, "d1"), ("b", 2, 1, "d2")], schema), log, 0)
+    append_batch(spark.createDataFrame([("a", 7, 1, "d1"), ("b", 3, 5, "d2")], schema), log, 1)
+    for _ in range(2):
+        loads.fold_change_log(spark, log, schema, ["k"], ["seq"], table, "day")
+    got = sorted(tuple(r) for r in read_upserted(spark, table, T.StructType.fromDDL(schema)).collect())
+    assert got == [("a", 1, 2, "d1"), ("b", 3, 5, "d2")]

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators.dedup import first_per_key, last_per_key
 from storepulse.operators.upsert import append_batch, read_latest
-from storepulse.plans.alerts import abusive, alert_documents, throttle, window_summaries
+from storepulse.plans.alerts import COUPON, ITEM_VIEW, abusive, alert_documents, throttle, window_summaries
 from storepulse.plans.changes import (
     LINE_TABLE,
     ORDER_FIELDS,
@@ -132,7 +132,8 @@ def start_coupon_alerts(
 
     Emitting only closed windows means a later item view can still veto a
     window before it alerts.  The watermark is taken before validity filters,
-    so idle-topic heartbeats also advance it.  Alert documents are appended per
+    so idle-topic heartbeats also advance it; only coupon claims and item views
+    (all the rule reads) go on to the windows.  Alert documents are appended per
     batch; reading them latest-per-``doc_id`` (by ``ts``) gives one per
     device-minute, the latest window winning.
     """
@@ -141,8 +142,11 @@ def start_coupon_alerts(
     mid = F.col("rec.mid")
     # Written against event_time so the optimizer keeps it above the watermark:
     # records without a device (heartbeats) still move event time forward.
+    rule_event = F.col("rec.evid").isin(COUPON, ITEM_VIEW)
     usable = timed.where(
-        F.when(F.col("event_time").isNotNull(), F.col("is_object") & mid.isNotNull() & (mid != "")).otherwise(False)
+        F.when(
+            F.col("event_time").isNotNull(), F.col("is_object") & mid.isNotNull() & (mid != "") & rule_event
+        ).otherwise(False)
     )
     events = usable.dropDuplicatesWithinWatermark(["value"]).select(
         mid.alias("mid"), F.col("rec.uid").alias("uid"), F.col("rec.evid").alias("evid"),

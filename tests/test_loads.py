@@ -74,3 +74,21 @@ def test_fold_change_log_twice(spark, scratch):
         loads.fold_change_log(spark, log, schema, ["k"], ["seq"], table, "day")
     got = sorted(tuple(r) for r in read_upserted(spark, table, T.StructType.fromDDL(schema)).collect())
     assert got == [("a", 1, 2, "d1"), ("b", 3, 5, "d2")]
+
+
+def test_rejects_and_topics_outputs(spark, odd_dir, scratch):
+    from storepulse.plans import changes, logs
+
+    parsed = logs.parse_log_messages(spark, odd_dir)
+    rejects_path = _path(scratch, "log-rejects")
+    loads.write_rejects(logs.rejected_messages(parsed), rejects_path)
+    rejects = spark.read.parquet(rejects_path)
+    assert rejects.count() == parsed.where(F.col("reason").isNotNull()).count() > 0
+    assert set(rejects.columns) == {"msg_id", "kind", "reason"}
+
+    topics_path = _path(scratch, "topics")
+    rows = changes.capture_order_changes(spark, odd_dir)
+    changes.publish_topics(rows, topics_path)
+    published = spark.read.parquet(topics_path)
+    assert {r["topic"] for r in published.select("topic").distinct().collect()} == {"order", "detail", "user"}
+    assert published.count() == rows.count()

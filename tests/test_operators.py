@@ -174,3 +174,11 @@ def test_scan_day_reads_one_partition(spark, scratch):
     assert [r["n"] for r in day.collect()] == [2]
     leaves = day._jdf.queryExecution().sparkPlan().collectLeaves()
     assert "2025-03-05" in leaves.apply(0).partitionFilters().toString()
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from storepulse.cli import main
+
+    out = f"{scratch}/cli-{uuid.uuid4().hex}"
+    main(["dau_hourly_comparison", small_dir, "--param", "date=2025-03-05", "--out", out])
+    assert spark.read.parquet(out).count() == 24

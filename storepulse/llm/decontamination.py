@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.lineage import cut_lineage
+from storepulse.llm.lineage import cut_lineage, join_broadcast
 
 WINDOW = 13
 #: What separates words: all of ASCII but letters and digits.
@@ -43,7 +43,7 @@ def file_windows(windows: DataFrame, docs: DataFrame) -> DataFrame:
     parts = windows.select("passage", "size", "items", F.posexplode(F.split("passage", " ")).alias("place", "word")).withColumn("word", F.lower("word"))
     asked = parts.select("word").distinct()
     seen = docs.select(F.explode("words").alias("word")).select(F.lower("word").alias("word"))
-    common = seen.join(asked, "word").groupBy("word").agg(F.count("*").alias("n"))
+    common = join_broadcast(seen, asked, "word").groupBy("word").agg(F.count("*").alias("n"))
     ranked = parts.join(common, "word", "left").groupBy("passage", "size").agg(
         F.first("items").alias("items"), F.count("n").alias("known"), F.min(F.struct("n", "word", "place")).alias("rarest")
     )
@@ -54,19 +54,21 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     """Add to each document what it shares with benchmark items.
 
     Words are runs of letters and digits, A-Z in lower case; an item of fewer
-    than ``width`` words is one window.  New columns: ``n_words``, ``n_hit``
+    than ``width`` words is one window.  New columns, in place
+    of earlier ones so named: ``n_words``, ``n_hit``
     (words inside any occurrence of a window), ``items`` (ids of the items found,
     sorted as text) and ``contaminated`` (a twentieth of the words or more are
     hit).  A null text has no words.  Rows that repeat an id are told apart by
     their text; items without an id still count as hits but aren't listed.
     """
+    given = [c for c in docs.columns if c not in ("n_words", "n_hit", "items", "contaminated")]
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), _words(F.col(text_column)).alias("words"))
     windows = item_windows(items.select(F.col(item_column).cast("string").alias("item"), F.col(item_text).alias("text")), width)
     filed = cut_lineage(file_windows(windows, texts))
 
     words = texts.select("id", "text_key", "words", F.posexplode("words").alias("at", "seen")).withColumn("word", F.lower("seen"))
     start = F.col("at") - F.col("place")
-    there = words.join(filed, "word").where((start >= 0) & (start + F.col("size") <= F.size("words")))
+    there = join_broadcast(words, filed, "word").where((start >= 0) & (start + F.col("size") <= F.size("words")))
     there = there.where(lower_ascii(F.array_join(F.slice("words", start + 1, F.col("size")), " ")) == F.col("passage"))
     found = there.select("id", "text_key", start.alias("start"), (start + F.col("size")).alias("end"), "items").distinct()
 
@@ -75,12 +77,12 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
     hits = found.withColumn("fresh", fresh).groupBy("id", "text_key").agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
 
     ends = (F.element_at("words", 1) == "").cast("long") + ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("long")
-    counted = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(text_column).alias("row_key"), _words(F.col(text_column)).alias("words"))
+    counted = docs.select(F.struct(*[F.col(f"`{c}`") for c in given]).alias("row"), F.xxhash64(text_column).alias("row_key"), _words(F.col(text_column)).alias("words"))
     counted = counted.select("row", "row_key", (F.size("words") - ends).alias("n_words"))
     joined = counted.join(hits, F.col(f"row.{id_column}").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("text_key")), "left")
     n_hit = F.coalesce("n_hit", F.lit(0))
     return joined.select(
-        *[F.col("row").getField(c).alias(c) for c in docs.columns], "n_words", n_hit.alias("n_hit"),
+        *[F.col("row").getField(c).alias(c) for c in given], "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
     )
 

@@ -67,7 +67,7 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one byte array, and the n + 1 positions where they begin and end; null: empty."""
-    array = pc.fill_null(texts, "").cast(pa.large_binary())
+    array = pc.fill_null(texts, b"" if pa.types.is_binary(texts.type) else "").cast(pa.large_binary())
     if not len(array):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = array.buffers()
@@ -97,12 +97,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each word's bytes."""
     total = np.zeros(len(data) + 1, np.uint64)
-    values = _BYTE_VALUES if not seed else mix(_BYTE_VALUES, seed)
-    np.cumsum(values[data] * _power_table(_BASE, max(1, len(data)))[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(data) + 1)[starts], seed)
+    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, max(1, len(data)))[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
 
 
 def running_total(words: np.ndarray) -> np.ndarray:

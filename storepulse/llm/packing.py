@@ -10,8 +10,8 @@ from their rank among the pieces of their length.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -24,64 +24,33 @@ from storepulse.llm.hashing import text_blocks
 from storepulse.llm.lineage import cut_lineage
 
 SEQUENCE = 1024
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 #: Groups that the pieces of one length are ranked in.
 CELLS = 256
-#: Words whose ids a task keeps.
-REMEMBERED = 300_000
+#: How byte-level tokenizers of this family split a text before merging bytes.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
-# A space can only be cut off with the word after it where it isn't inside a longer run of white space.
-_INSIDE_RUN = re.compile(r"(?:^|\s) (?:\s|$)")
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
+def load_encoder(path: str):
+    """The encoder of a rank file: a line for each token, its bytes in base 64 and its id."""
+    import tiktoken
 
-class _Words(dict):
-    """Ids of a word as unsigned little-endian 32-bit numbers, encoded when first asked for."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
-    def __init__(self, tokenizer, lead: str):
-        self.tokenizer, self.lead = tokenizer, lead
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-class TextEncoder:
-    """Encodes texts word by word and remembers words; the ids equal those of the whole text.
-
-    Holds for tokenizers that split a text before each word and its leading space.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.first, self.later = _Words(self.tokenizer, ""), _Words(self.tokenizer, " ")
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *later = _BETWEEN_WORDS.split(text) if _INSIDE_RUN.search(text) else text.split(" ")
-        known = self.later
-        return (self.first[first] if first else b"") + b"".join([known[w] for w in later])
-
-
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict = {}
 
 
 def _piece_rows(path: str, sequence: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _encoders.get(path) or _encoders.setdefault(path, TextEncoder(path))
+        encoder = _encoders.get(path) or _encoders.setdefault(path, load_encoder(path))
         for block in text_blocks(batches, "text"):
             row, start, length, crc, total = [], [], [], [], []
             for k, text in enumerate(block.column("text").to_pylist()):
-                ids = (encoder.encode(text) if text else b"") + b"\0\0\0\0"
+                ids = (encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() if text else b"") + b"\0\0\0\0"
                 n = len(ids) // 4
                 for at in range(0, n, sequence):
                     row.append(k)
@@ -161,8 +130,8 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A document is its text's ids and a closing id 0; a null or empty text is
     that id alone.  Returns per piece the id, ``start`` and ``length`` in the
     document, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.
-    Repeated rows and ids are packed like any others.  ``tokenizer`` is a file
-    that every executor can open; by default one in ``$TOKENIZER_DIR``.
+    Repeated rows and ids are packed like any others.  ``tokenizer`` is a
+    rank file that every executor can open; by default one in ``$TOKENIZER_DIR``.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.hashing import find_words, hash_runs, hash_words, mix, running_total, text_blocks, text_bytes
-from storepulse.llm.lineage import cut_lineage
 
 WINDOW = 35
 ANCHOR = 8
+#: Compressed texts that are worked on at once.
+PACKED_BYTES = 1 << 20
 
 
 def find_anchors(words: np.ndarray, at: np.ndarray, window: int, anchor: int):
@@ -65,8 +66,8 @@ def _window_rows(window: int):
     """A row for each window of the listed runs, with two hashes of its words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            data, offsets = text_bytes(block.column("text"))
+        for block in text_blocks(batches, "text", PACKED_BYTES):
+            data, offsets = text_bytes(pa.array(_unpack(block.column("text")), pa.binary()))
             starts, ends, at = find_words(data, offsets)
             runs = block.column("runs")
             places = runs.flatten()
@@ -76,7 +77,8 @@ def _window_rows(window: int):
             text = np.repeat(owner, count)
             start = np.repeat(begin, count) + within
             first = start + at[:-1][text]
-            hashes = [hash_runs(running_total(hash_words(data, starts, ends, seed)), first, first + window) for seed in (0, 1)]
+            words = hash_words(data, starts, ends)
+            hashes = [hash_runs(running_total(mix(words, seed)), first, first + window) for seed in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [block.column("id").take(pa.array(text)), block.column("text_key").take(pa.array(text)), pa.array(start.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
                 names=["id", "text_key", "start", "hash_a", "hash_b"],
@@ -85,24 +87,38 @@ def _window_rows(window: int):
     return rows
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd", 3)
     for block in text_blocks(batches, "text"):
-        kept, words, removed = [], [], []
-        for text, spans in zip(block.column("text").to_pylist(), block.column("spans").to_pylist(), strict=True):
-            parts = (text or "").encode().split()
-            words.append(len(parts))
-            if spans:
-                edges = np.zeros(len(parts) + 1, np.int64)
-                np.add.at(edges, [s["start"] for s in spans], 1)
-                np.add.at(edges, [s["end"] for s in spans], -1)
-                parts = [w for w, covered in zip(parts, np.cumsum(edges[:-1]).tolist(), strict=True) if not covered]
-            removed.append(words[-1] - len(parts))
-            kept.append(b" ".join(parts).decode())
-        rest = [k for k, name in enumerate(block.schema.names) if name != "spans"]
-        yield pa.RecordBatch.from_arrays(
-            [*(block.column(k) for k in rest), pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
-            names=[*(block.schema.names[k] for k in rest), "kept_text", "n_words", "n_removed"],
-        )
+        texts = [None if t is None else len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) for t in block.column("text").cast(pa.binary()).to_pylist()]
+        at = block.schema.get_field_index("text")
+        yield block.set_column(at, "text", pa.array(texts, pa.binary()))
+
+
+def _unpack(packed: pa.Array) -> list[bytes | None]:
+    codec = pa.Codec("zstd")
+    return [None if p is None else codec.decompress(p[8:], int.from_bytes(p[:8], "little"), asbytes=True) for p in packed.to_pylist()]
+
+
+def _cut_texts(window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text", PACKED_BYTES):
+            texts, kept, words, removed = _unpack(block.column("text")), [], [], []
+            for text, spans in zip(texts, block.column("spans"), strict=True):
+                parts = (text or b"").split()
+                words.append(len(parts))
+                if spans.is_valid:
+                    start, count = (spans.values.field(k).to_numpy() for k in ("start", "windows"))
+                    edges = np.bincount(start, minlength=len(parts) + 1) - np.bincount(start + count + window - 1, minlength=len(parts) + 1)
+                    parts = [parts[k] for k in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
+                removed.append(words[-1] - len(parts))
+                kept.append(b" ".join(parts))
+            yield pa.RecordBatch.from_arrays(
+                [block.column("id"), block.column("others"), *(pa.array(x, pa.binary()).cast(pa.string()) for x in (texts, kept)), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
+                names=["id", "others", "text", "kept_text", "n_words", "n_removed"],
+            )
+
+    return run
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
@@ -110,44 +126,44 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Words are what stands between ASCII white space, compared as they are.
     Every copy of a passage goes, the first one too, and a passage repeated
-    within one text counts.  Returns the given columns (others than these two
-    may have any name), ``kept_text`` (the words left, joined by one space) and
-    ``n_words`` and ``n_removed``.  A null or short text has nothing to remove;
+    within one text counts.  Adds ``kept_text`` (the words left, joined by one
+    space), ``n_words`` and ``n_removed``, in place of earlier columns so named.  A null or short text has nothing to remove;
     rows that repeat an id are told apart by their text, and whole repeated
     rows are copies of each other.
     """
-    others = [c for c in docs.columns if c not in (id_column, text_column)]
+    given = [c for c in docs.columns if c not in ("kept_text", "n_words", "n_removed")]
+    others = [c for c in given if c not in (id_column, text_column)]
     texts = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.hash(text_column).alias("text_key"),
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("others") if others else F.lit(None).cast("int").alias("others"),
     )
-    id_type = texts.schema["id"].dataType.simpleString()
+    id_type, others_type = (texts.schema[c].dataType.simpleString() for c in ("id", "others"))
     key = f"id {id_type}, text_key int, start int"
     found = texts.select("id", "text", "text_key").mapInArrow(_anchor_rows(window, anchor), f"{key}, windows int, anchor long, around long")
 
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
-    seeds = found.join(anchors.drop("n"), "anchor").withColumn("place", F.xxhash64("id", "text_key", "start"))
-    alike = seeds.where("not differ").select("id", "text_key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    seeds = found.join(anchors.drop("n"), "anchor")
+    alike = seeds.where("not differ").select("id", "text_key", "start", "windows")
 
-    unlike = seeds.where("differ")
+    # Where an anchor's surroundings differ, whole copies are settled, and one of each goes on to be compared window by window.
+    unlike = seeds.where("differ").withColumn("place", F.xxhash64("id", "text_key", "start"))
     contexts = unlike.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min("place").alias("first"))
     unlike = unlike.join(contexts, ["anchor", "around"])
-    copied = unlike.where("copies > 1").select("id", "text_key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-
+    copied = unlike.where("copies > 1").select("id", "text_key", "start", "windows")
     runs = unlike.where("place = first").groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+
+    # Both joins read the same shuffled copy of the texts, so it is compressed for them.
+    packed = texts.mapInArrow(_pack, f"id {id_type}, text binary, text_key int, others {others_type}")
     same = lambda a, b: a["id"].eqNullSafe(b["id"]) & (a["text_key"] == b["text_key"])
-    once = texts.select("id", "text", "text_key").alias("t")
-    parts = once.join(runs, same(once, runs)).select(once["id"], once["text_key"], "text", "runs")
-    windows = cut_lineage(parts.mapInArrow(_window_rows(window), f"{key}, hash_a long, hash_b long"))
+    windows = packed.join(runs, same(packed, runs)).select(packed["id"], packed["text_key"], "text", "runs").mapInArrow(_window_rows(window), f"{key}, hash_a long, hash_b long")
     again = windows.groupBy("hash_a", "hash_b").agg(F.count("*").alias("n")).where("n > 1")
-    single = windows.join(again, ["hash_a", "hash_b"]).select("id", "text_key", "start", (F.col("start") + window).alias("end"))
+    single = windows.join(again, ["hash_a", "hash_b"]).select("id", "text_key", "start", F.lit(1).alias("windows"))
 
-    spans = alike.union(copied).union(single).groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = texts.join(spans, same(texts, spans), "left").select(texts["id"], "text", "others", "spans")
-    schema = marked.drop("spans").schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
-    cut = marked.mapInArrow(_cut_texts, schema)
+    spans = alike.union(copied).union(single).groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    marked = packed.join(spans, same(packed, spans), "left").select(packed["id"], "text", "others", "spans")
+    cut = marked.mapInArrow(_cut_texts(window), f"id {id_type}, others {others_type}, text string, kept_text string, n_words long, n_removed long")
     return cut.select(
-        *[F.col("id").alias(c) if c == id_column else F.col("text").alias(c) if c == text_column else F.col("others").getField(c).alias(c) for c in docs.columns],
+        *[F.col("id").alias(c) if c == id_column else F.col("text").alias(c) if c == text_column else F.col("others").getField(c).alias(c) for c in given],
         "kept_text", "n_words", "n_removed",
     )
 

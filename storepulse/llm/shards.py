@@ -49,12 +49,14 @@ def deal_cells(counts: Mapping[int, int], shards: int, cells: int = CELLS) -> li
 
 
 def assign_shards(rows: DataFrame, key_column: str = "doc_id", shards: int = SHARDS) -> DataFrame:
-    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (its place there, from 0) to every row.
+    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (its place there, from 0) to every row, in
+    place of earlier columns so named.
 
     Rows with equal or null keys share a cell and are told apart by their other
     columns; they too spread over shards once one is full.  No rows give no rows.
     """
-    keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), F.col(key_column).alias("key")).withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(CELLS)).cast("int"))
+    given = [c for c in rows.columns if c not in ("shard", "slot")]
+    keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in given]).alias("row"), F.col(key_column).alias("key")).withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(CELLS)).cast("int"))
     counts = {r["cell"]: r["n"] for r in keyed.groupBy("cell").agg(F.count("*").alias("n")).collect()}
     # At most one part for each cell and shard; most cells have a single one.
     parts = rows.sparkSession.range(1).select(
@@ -62,7 +64,7 @@ def assign_shards(rows: DataFrame, key_column: str = "doc_id", shards: int = SHA
     )
     ranked = keyed.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("key", "row")) - 1)
     placed = ranked.join(F.broadcast(parts), "cell").where("rank >= low and rank < high")
-    return placed.select(*[F.col("row").getField(c).alias(c) for c in rows.columns], "shard", (F.col("slot") + F.col("rank") - F.col("low")).alias("slot"))
+    return placed.select(*[F.col("row").getField(c).alias(c) for c in given], "shard", (F.col("slot") + F.col("rank") - F.col("low")).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.hashing import find_words, hash_runs, hash_words, mix, running_total, text_blocks, text_bytes
+from storepulse.llm.lineage import cut_lineage
 
 WINDOW = 35
 ANCHOR = 8
@@ -138,11 +139,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("others") if others else F.lit(None).cast("int").alias("others"),
     )
     id_type, others_type = (texts.schema[c].dataType.simpleString() for c in ("id", "others"))
-    key = f"id {id_type}, text_key int, start int"
+    key = f"id {id_type}, text_key int not null, start int"
     found = texts.select("id", "text", "text_key").mapInArrow(_anchor_rows(window, anchor), f"{key}, windows int, anchor long, around long")
 
     anchors = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("differ")).where("n > 1")
-    seeds = found.join(anchors.drop("n"), "anchor")
+    seeds = cut_lineage(found.join(anchors.drop("n"), "anchor"))
     alike = seeds.where("not differ").select("id", "text_key", "start", "windows")
 
     # Where an anchor's surroundings differ, whole copies are settled, and one of each goes on to be compared window by window.
@@ -152,10 +153,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copied = unlike.where("copies > 1").select("id", "text_key", "start", "windows")
     runs = unlike.where("place = first").groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
-    # Both joins read the same shuffled copy of the texts, so it is compressed for them.
-    packed = texts.mapInArrow(_pack, f"id {id_type}, text binary, text_key int, others {others_type}")
+    # Both joins ask for the same columns, so that they share one shuffled and compressed copy of the texts.
+    packed = texts.mapInArrow(_pack, f"id {id_type}, text binary, text_key int not null, others {others_type}")
     same = lambda a, b: a["id"].eqNullSafe(b["id"]) & (a["text_key"] == b["text_key"])
-    windows = packed.join(runs, same(packed, runs)).select(packed["id"], packed["text_key"], "text", "runs").mapInArrow(_window_rows(window), f"{key}, hash_a long, hash_b long")
+    windows = packed.join(runs, same(packed, runs)).select(packed["id"], packed["text_key"], "text", "others", "runs").mapInArrow(_window_rows(window), f"{key}, hash_a long, hash_b long")
     again = windows.groupBy("hash_a", "hash_b").agg(F.count("*").alias("n")).where("n > 1")
     single = windows.join(again, ["hash_a", "hash_b"]).select("id", "text_key", "start", F.lit(1).alias("windows"))
 

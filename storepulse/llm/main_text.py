@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.llm.hashing import text_blocks
 
@@ -146,7 +147,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     """
     rest = [c for c in pages.columns if c not in (html_column, "text")]
     rows = pages.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(html_column).alias("html"))
-    texts = rows.mapInArrow(_text_rows, f"row {rows.schema['row'].dataType.simpleString()}, text string")
+    texts = rows.mapInArrow(_text_rows, StructType().add(rows.schema["row"]).add("text", "string"))
     return texts.select(*[F.col("row").getField(c).alias(c) for c in rest], "text")
 
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.llm.hashing import find_words, hash_runs, hash_words, mix, running_total, text_blocks, text_bytes
 from storepulse.llm.lineage import cut_lineage
@@ -115,8 +116,8 @@ def _cut_texts(window: int):
                 removed.append(words[-1] - len(parts))
                 kept.append(b" ".join(parts))
             yield pa.RecordBatch.from_arrays(
-                [block.column("id"), block.column("others"), *(pa.array(x, pa.binary()).cast(pa.string()) for x in (texts, kept)), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
-                names=["id", "others", "text", "kept_text", "n_words", "n_removed"],
+                [block.column("id"), *(pa.array(x, pa.binary()).cast(pa.string()) for x in (texts, kept)), pa.array(words, pa.int64()), pa.array(removed, pa.int64()), block.column("others")],
+                names=["id", "text", "kept_text", "n_words", "n_removed", "others"],
             )
 
     return run
@@ -138,7 +139,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.hash(text_column).alias("text_key"),
         F.struct(*[F.col(f"`{c}`") for c in others]).alias("others") if others else F.lit(None).cast("int").alias("others"),
     )
-    id_type, others_type = (texts.schema[c].dataType.simpleString() for c in ("id", "others"))
+    id_type, others_type = texts.schema["id"].dataType.simpleString(), texts.schema["others"].dataType
     key = f"id {id_type}, text_key int not null, start int"
     found = texts.select("id", "text", "text_key").mapInArrow(_anchor_rows(window, anchor), f"{key}, windows int, anchor long, around long")
 
@@ -154,7 +155,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     runs = unlike.where("place = first").groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
     # Both joins ask for the same columns, so that they share one shuffled and compressed copy of the texts.
-    packed = texts.mapInArrow(_pack, f"id {id_type}, text binary, text_key int not null, others {others_type}")
+    packed = texts.mapInArrow(_pack, StructType.fromDDL(f"id {id_type}, text binary, text_key int not null").add("others", others_type))
     same = lambda a, b: a["id"].eqNullSafe(b["id"]) & (a["text_key"] == b["text_key"])
     windows = packed.join(runs, same(packed, runs)).select(packed["id"], packed["text_key"], "text", "others", "runs").mapInArrow(_window_rows(window), f"{key}, hash_a long, hash_b long")
     again = windows.groupBy("hash_a", "hash_b").agg(F.count("*").alias("n")).where("n > 1")
@@ -162,7 +163,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     spans = alike.union(copied).union(single).groupBy("id", "text_key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     marked = packed.join(spans, same(packed, spans), "left").select(packed["id"], "text", "others", "spans")
-    cut = marked.mapInArrow(_cut_texts(window), f"id {id_type}, others {others_type}, text string, kept_text string, n_words long, n_removed long")
+    cut = marked.mapInArrow(_cut_texts(window), StructType.fromDDL(f"id {id_type}, text string, kept_text string, n_words long, n_removed long").add("others", others_type))
     return cut.select(
         *[F.col("id").alias(c) if c == id_column else F.col("text").alias(c) if c == text_column else F.col("others").getField(c).alias(c) for c in given],
         "kept_text", "n_words", "n_removed",

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.llm.hashing import lower_ascii, mix, text_blocks
 
@@ -153,7 +154,7 @@ def score_toxicity(docs: DataFrame, model: Model, text_column: str = "text") ->
     """Add ``score``, from 0 to 1, to each row, in place of an earlier one; a null or empty text gets the score of no evidence."""
     rest = [c for c in docs.columns if c != "score"]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(text_column).alias("text"))
-    scored = rows.mapInArrow(_score_rows(model), f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    scored = rows.mapInArrow(_score_rows(model), StructType().add(rows.schema["row"]).add("score", "double"))
     return scored.select(*[F.col("row").getField(c).alias(c) for c in rest], "score")
 
 

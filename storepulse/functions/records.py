@@ -18,6 +18,8 @@ STARTUP_ONLY_KEYS = ["ch", "vs"]
 EVENT_ONLY_KEYS = ["evid", "pgid", "npgid", "itemid"]
 
 CORRUPT_FIELD = "_corrupt"
+# The last millisecond that has a four-digit year.
+LAST_MILLIS = 253_402_300_799_999
 
 LOG_RECORD_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in LOG_KEYS] + [T.StructField(CORRUPT_FIELD, T.StringType())]
@@ -45,5 +47,6 @@ def is_json_object(value: Column, parsed: Column) -> Column:
 
 
 def integer_millis(text: Column) -> Column:
-    """Epoch milliseconds from a JSON number or digit string, else null."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    """Epoch milliseconds from a JSON number or digit string, else null; so is a time after the year 9999."""
+    millis = text.try_cast("bigint")
+    return F.when(text.rlike(r"^[0-9]+$") & (millis <= LAST_MILLIS), millis)

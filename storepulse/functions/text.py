@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 HAN_CHAR = r"\p{IsHan}"
 WORD_RUN = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 
-# A dictionary is loaded into every task's regular expression; refuse sizes
-# that no analyzer dictionary reaches rather than build an unbounded pattern.
-MAX_DICTIONARY_WORDS = 100_000
-
 _REGEX_SPECIAL = set(r"\^$.|?*+()[]{}-&")
 
 
@@ -46,10 +42,7 @@ def dictionary_words(words: DataFrame) -> list[str]:
     """The analyzer dictionary (``word`` column) as lower-cased distinct words.
 
     The dictionary is configuration, read once on the driver to build the
-    pattern; its size is checked before it is collected.
+    pattern.
     """
     distinct = words.select(F.lower(F.col("word")).alias("w")).where(F.col("w") != "").distinct()
-    rows = distinct.limit(MAX_DICTIONARY_WORDS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"analyzer dictionary has over {MAX_DICTIONARY_WORDS} words")
-    return sorted(r["w"] for r in rows)
+    return sorted(r["w"] for r in distinct.collect())

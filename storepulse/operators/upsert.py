@@ -68,12 +68,7 @@ def upsert(
 
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
     staged = read_upserted(spark, staging_path, reduced.schema)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(partition_col).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
     hadoop_delete(spark, staging_path)
     return len(touched)
 

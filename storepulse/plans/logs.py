@@ -182,16 +182,5 @@ def write_archive(lines: DataFrame, path: str) -> None:
     Only the days present in ``lines`` are replaced, so a rerun rewrites a
     day's folder instead of adding lines to it.
     """
-    spark = lines.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            lines.select("log_date", "line")
-            .repartition("log_date")
-            .write.mode("overwrite")
-            .partitionBy("log_date")
-            .text(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Each task writes its own file for a day, so that no task has to hold a whole day.
+    lines.select("log_date", "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date").text(path)

@@ -204,11 +204,12 @@ def top_products_daily(spark: SparkSession, data_dir: str, top: int = TOP_PRODUC
     """Each day's best-selling products: sold lines and line value per ``sku_id``, top ``top`` by lines.
 
     Counts are per (day, product) aggregates, so ranking them handles at most
-    the day's distinct products; ties go to the smaller ``sku_id``.
+    the day's distinct products; ties go to the smaller ``sku_id``.  Sales whose
+    creation time has no valid day are left out.
     """
     from pyspark.sql import Window
 
-    sold = sale_details(spark, data_dir).where(F.col("sku_id").isNotNull())
+    sold = sale_details(spark, data_dir).where(F.col("sku_id").isNotNull() & F.col("dt").rlike(r"^\d{4}-\d{2}-\d{2}$"))
     per_product = sold.groupBy("dt", "sku_id").agg(
         F.count("*").alias("lines"), F.round(F.sum("sku_price"), 2).alias("line_value")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,6 @@ from storepulse.plans.sales import JOIN_WITHIN_MS, enrich_users, sale_pairs
 from storepulse.functions.timefmt import epoch_millis
 from storepulse.session import task_slots
 
-BATCH_METRIC = "dau_batch"
 
 
 def _start(df: DataFrame, checkpoint_path: str, processing_time: str | None, mode: str, batch_fn: Callable | None = None, **sink) -> StreamingQuery:
@@ -91,9 +90,8 @@ def start_daily_active_devices(
     (state for a day is dropped once the watermark passes it) and emits the
     device-days each micro-batch changed; each batch appends those rows under
     its batch id, and the table is ``read_latest`` of that log with the
-    earliest launch winning, so a batch costs what it changed.  The number of
-    emitted rows per micro-batch is published as the observed metric
-    ``dau_batch``.
+    earliest launch winning, so a batch costs what it changed.  ``batch_counts``
+    tells how many device-days each micro-batch added.
     """
     rows = launches_from(messages.select("msg_id", "topic", "value")).withColumn(
         "event_time", F.timestamp_millis(F.col("dt"))
@@ -105,20 +103,19 @@ def start_daily_active_devices(
         .agg(F.min_by(F.struct(*payload), F.struct(*FIRST_ORDER)).alias("r"))
         .select(*DAY_KEYS, *[F.col("r").getField(c).alias(c) for c in payload])
         .select(*LAUNCH_COLUMNS)
-        .observe(BATCH_METRIC, F.count(F.lit(1)).alias("rows"))
     )
     write = _append(table_path, DAY_KEYS, FIRST_ORDER, "first")
     return _start(first, checkpoint_path, processing_time, "update", write)
 
 
-def batch_counts(query: StreamingQuery) -> list[tuple[int, int]]:
-    """``(batch_id, rows)`` of the ``dau_batch`` metric from a query's recent progress."""
-    out = []
-    for p in query.recentProgress:
-        metrics = (p.get("observedMetrics") or {}).get(BATCH_METRIC)
-        if metrics is not None:
-            out.append((int(p["batchId"]), int(metrics["rows"])))
-    return out
+def batch_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """``(batch_id, device_days)``: the device-days that each micro-batch was the first to write.
+
+    Counted from what the batches have stored, so the figures cover the whole
+    life of the stream and add up to the number of daily active devices.
+    """
+    first = spark.read.parquet(table_path).groupBy(*DAY_KEYS).agg(F.min("batch_id").alias("batch_id"))
+    return first.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(F.count("*").alias("device_days"))
 
 
 def start_coupon_alerts(
@@ -264,22 +261,18 @@ def start_collector(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             records = stamp_and_route(batch).withColumn("batch_id", F.lit(batch_id))
             # Only this batch's (topic or day, batch) folders are replaced on replay.
-            records.write.mode("overwrite").partitionBy("topic", "batch_id").parquet(f"{out_path}/records")
-            records.select("log_date", "batch_id", F.col("value").alias("line")).write.mode("overwrite").partitionBy(
+            records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "batch_id").parquet(f"{out_path}/records")
+            records.select("log_date", "batch_id", F.col("value").alias("line")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "log_date", "batch_id"
             ).text(f"{out_path}/archive")
-            quarantine(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy(
+            quarantine(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "batch_id"
             ).parquet(f"{out_path}/quarantine")
         finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             batch.unpersist()
 
     return _start(posts.select("post_id", "received_at", "body"), checkpoint_path, processing_time, "append", write)

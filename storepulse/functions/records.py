@@ -18,7 +18,8 @@ STARTUP_ONLY_KEYS = ["ch", "vs"]
 EVENT_ONLY_KEYS = ["evid", "pgid", "npgid", "itemid"]
 
 CORRUPT_FIELD = "_corrupt"
-# The last millisecond that has a four-digit year.
+# The first and the last millisecond that have a four-digit year.
+FIRST_MILLIS = -62_135_596_800_000
 LAST_MILLIS = 253_402_300_799_999
 
 LOG_RECORD_SCHEMA = T.StructType(
@@ -33,20 +34,14 @@ def parse_object(value: Column, schema: T.StructType = LOG_RECORD_SCHEMA) -> Col
     return F.from_json(value, schema, _PARSE_OPTIONS)
 
 
-def is_json_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is a well-formed JSON object.
-
-    ``parsed`` is ``parse_object(value)``; its corrupt-record field is set for
-    malformed text and for arrays or scalars, and the parse is null for empty
-    input.
-    """
-    return F.coalesce(
-        parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & F.ltrim(value).startswith("{"),
-        F.lit(False),
-    )
+def is_json_object(value: Column) -> Column:
+    """True when ``value`` is one well-formed JSON object and nothing else; one that repeats a key is not."""
+    # The parser stops at the end of the first value, so a number behind it shows that nothing else stood there.
+    followed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]"))), "$[1]", "int")
+    return F.coalesce(value.rlike(r"^\s*\{") & (followed == 0), F.lit(False))
 
 
 def integer_millis(text: Column) -> Column:
-    """Epoch milliseconds from a JSON number or digit string, else null; so is a time after the year 9999."""
+    """Epoch milliseconds from a JSON number or digit string, else null; so is a time outside the years 1 to 9999."""
     millis = text.try_cast("bigint")
-    return F.when(text.rlike(r"^[0-9]+$") & (millis <= LAST_MILLIS), millis)
+    return F.when(text.rlike(r"^-?[0-9]+$") & millis.between(FIRST_MILLIS, LAST_MILLIS), millis)

@@ -1,92 +1,34 @@
 """Exact 1-based positions in a total order, optionally within groups.
 
-A plain ``row_number()`` window puts a whole group (or, with no groups, the
-whole input) into one task.  Here the order is cut into contiguous buckets
-at boundaries taken from a sample, so every window covers one bucket:
-
-1. count the rows; if they fit in one bucket, use a plain window;
-2. sample sort keys on the driver (a bounded sample) and pick boundaries;
-3. bucket = number of boundaries not above the row's key (deterministic);
-4. per (group, bucket) count rows; a group's offset in a bucket is the sum of
-   its counts in earlier buckets (a small table, one row per group-bucket);
-5. position = offset + ``row_number()`` within (group, bucket).
-
-The boundaries are fixed literals, so every later evaluation sees the same
-buckets; a hot group simply spans several buckets.
+A ``row_number()`` window puts a whole group (or, with no groups, the whole
+input) into one task.  Here the rows are sorted over all tasks and numbered
+where they lie; each task's share of a group then starts where the shares
+before it end.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.session import context_checkpoint_dir
-
-# Rows one window task may hold before the order is split into buckets.
-ROWS_PER_BUCKET = 2_000_000
-# Sampled keys per bucket, for even boundaries.
-SAMPLES_PER_BUCKET = 50
-MAX_BUCKETS = 1_024
-
-
-def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Bucket ``lo``..``hi`` of ``key``: the number of sorted ``bounds`` not above it.
-
-    A balanced decision tree, so a row makes about log2(buckets) comparisons.
-    """
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key >= bounds[mid - 1], _bucket_of(key, bounds, mid, hi)).otherwise(_bucket_of(key, bounds, lo, mid - 1))
+from storepulse.session import cut_lineage
 
 
-def _positions_in_window(df: DataFrame, keys: Sequence[str], partition: Sequence[str], out: str) -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*keys) if partition else Window.orderBy(*keys)
-    return df.withColumn(out, F.row_number().over(w))
-
-
-def rank_rows(
-    df: DataFrame,
-    order_keys: Sequence[str],
-    group_keys: Sequence[str] = (),
-    out: str = "rank",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    seed: int = 17,
-) -> DataFrame:
+def rank_rows(df: DataFrame, order_keys: Sequence[str], group_keys: Sequence[str] = (), out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based position of each row by ascending ``order_keys`` within ``group_keys``.
 
     ``order_keys`` must be non-null and, together with ``group_keys``, give a
     strict total order (end them with a unique id); callers negate numeric
     keys to sort them descending.
     """
-    keys = list(group_keys) + list(order_keys)
-    # Both the count and the ranking read the input; when the session names a
-    # shared checkpoint folder it is materialized once there instead of being
-    # computed twice.
-    if context_checkpoint_dir(df.sparkSession):
-        df = df.checkpoint(eager=True)
-    n = df.count()
-    if n <= rows_per_bucket:
-        # Small enough for one task per group, or for the whole input.
-        return _positions_in_window(df, order_keys, group_keys, out)
-
-    n_buckets = min(MAX_BUCKETS, math.ceil(n / rows_per_bucket))
-    fraction = min(1.0, SAMPLES_PER_BUCKET * n_buckets / n)
-    sample = sorted(tuple(r) for r in df.select(*keys).sample(fraction=fraction, seed=seed).collect())
-    step = max(1, len(sample) // n_buckets)
-    bounds = sorted(set(sample[i] for i in range(step, len(sample), step)))
-
-    key = F.struct(*[F.col(k) for k in keys])
-    literals = [F.struct(*[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(keys, b)]) for b in bounds]
-    bucketed = df.withColumn("_bucket", _bucket_of(key, literals, 0, len(literals)))
-
-    counts = bucketed.groupBy(*group_keys, "_bucket").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(*group_keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-
-    local = _positions_in_window(bucketed, order_keys, [*group_keys, "_bucket"], "_local")
-    joined = local.join(offsets, [*group_keys, "_bucket"])
-    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_offset", "_local")
+    # The id numbers a task's rows in order, with the task in the bits from 33 on.
+    # It is written down, since a task that runs again could number others.
+    placed = cut_lineage(df.orderBy(*group_keys, *order_keys).withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_task", F.shiftright("_at", 33))
+    shares = placed.groupBy(*group_keys, "_task").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    before = Window.partitionBy(*group_keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = shares.select(*group_keys, "_task", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    joined = placed.join(shifts, [*group_keys, "_task"])
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_at") + F.col("_shift")).cast("int").alias(out))

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from storepulse.operators.dedup import first_per_key, last_per_key
 from storepulse.session import hadoop_delete, hadoop_exists, work_dir
 
-# The partitions one batch may touch; their values are passed as a filter.
-MAX_TOUCHED_PARTITIONS = 10_000
 DEFAULT_BUCKETS = 64
 
 
@@ -55,22 +53,17 @@ def upsert(
     staging_path = work_dir(spark, "upsert-staging")
     pick = last_per_key if keep == "last" else first_per_key
     reduced = pick(batch, keys, order)
-    touched = [r[0] for r in reduced.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if not touched:
-        return 0
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"a batch may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
-
     merged = reduced
     if hadoop_exists(spark, table_path):
-        existing = read_upserted(spark, table_path, reduced.schema).where(F.col(partition_col).isin(touched))
+        existing = read_upserted(spark, table_path, reduced.schema).join(reduced.select(partition_col).distinct(), partition_col, "left_semi")
         merged = pick(existing.select(*reduced.columns).unionByName(reduced), keys, order)
 
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
     staged = read_upserted(spark, staging_path, reduced.schema)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
+    touched = staged.select(partition_col).distinct().count()
     hadoop_delete(spark, staging_path)
-    return len(touched)
+    return touched
 
 
 def append_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions.records import is_json_object
 from storepulse.functions.timefmt import millis_of_timestamp, utc_day_of_timestamp
 from storepulse.plans.logs import EVENT_TOPIC, STARTUP_TOPIC, write_archive
 from storepulse.sources import read_table
@@ -20,7 +21,7 @@ COLLECTED_COLUMNS = ["post_id", "topic", "dt", "log_date", "value"]
 
 
 def _body_map(body: Column) -> Column:
-    return F.from_json(body, "map<string,variant>")
+    return F.when(is_json_object(body), F.from_json(body, "map<string,variant>"))
 
 
 def stamp_and_route(posts: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def quarantine(posts: DataFrame) -> DataFrame:
     bad = posts.where(_body_map(F.col("body")).isNull())
     reason = (
         F.when(F.trim(F.coalesce(F.col("body"), F.lit(""))) == "", F.lit("empty"))
-        .when(F.try_parse_json(F.col("body")).isNotNull(), F.lit("not_object"))
+        .when(F.try_parse_json(F.col("body")).isNotNull() & ~F.col("body").rlike(r"^\s*\{"), F.lit("not_object"))
         .otherwise(F.lit("bad_json"))
     )
     return bad.select("post_id", "received_at", reason.alias("reason"))

@@ -40,10 +40,8 @@ def with_record(messages: DataFrame) -> DataFrame:
     parsed exactly once per message: the optimizer cannot push filters on its
     fields below the generator, where it would inline (and repeat) the parse.
     """
-    parsed = messages.select("*", F.inline(F.array(F.struct(parse_object(F.col("value")).alias("rec")))))
-    return parsed.withColumn("is_object", is_json_object(F.col("value"), F.col("rec"))).withColumn(
-        "dt", F.when(F.col("is_object"), integer_millis(F.col("rec.dt")))
-    )
+    parsed = messages.select("*", F.inline(F.array(F.struct(parse_object(F.col("value")).alias("rec"), is_json_object(F.col("value")).alias("is_object")))))
+    return parsed.withColumn("dt", F.when(F.col("is_object"), integer_millis(F.col("rec.dt"))))
 
 
 def with_reason(messages: DataFrame) -> DataFrame:

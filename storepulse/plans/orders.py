@@ -8,7 +8,7 @@ and its ``total_amount`` is a plain decimal; others are rejected with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.orders import (
@@ -21,16 +21,20 @@ from storepulse.functions.orders import (
     price_double,
     valid_create_time,
 )
-from storepulse.functions.timefmt import previous_day
+from storepulse.functions.timefmt import millis_of_timestamp, previous_day
 from storepulse.operators.dedup import last_per_key
 from storepulse.operators.hours import fill_hours
 from storepulse.plans.changes import (
     LINE_FIELDS,
     LINE_TABLE,
     ORDER_FIELDS,
+    ORDER_TABLE,
     distinct_images,
+    image_fields,
+    images,
     order_images,
     read_changes,
+    shop_entries,
 )
 
 DEFAULT_DAY = "2025-03-05"
@@ -53,20 +57,27 @@ def with_order_reason(orders: DataFrame) -> DataFrame:
     return orders.withColumn("reason", reason)
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
-    """Accepted orders with amount in cents, masked phone, creation date and hour."""
-    accepted = orders.where(F.col("reason").isNull())
+def masked_orders(orders: DataFrame) -> DataFrame:
+    """Every order as it is stored: masked phone and, where there is no ``reason``, amount in cents, creation date and hour."""
+    usable = F.col("reason").isNull()
     replaced = {
         "consignee_tel": mask_phone(F.col("consignee_tel")),
-        "total_amount": amount_cents(F.col("total_amount")),
+        "total_amount": F.when(usable, amount_cents(F.col("total_amount"))),
     }
-    return accepted.select(
+    return orders.select(
+        "seq", "ts", "row_pos",
         *[replaced.get(c, F.col(c)).alias(c) for c in ORDER_FIELDS],
-        create_date(F.col("create_time")).alias("create_date"),
-        create_hour(F.col("create_time")).alias("create_hour"),
+        F.when(usable, create_date(F.col("create_time"))).alias("create_date"),
+        F.when(usable, create_hour(F.col("create_time"))).alias("create_hour"),
+        "reason",
     )
 
 
+def clean_orders(orders: DataFrame) -> DataFrame:
+    """Accepted orders with amount in cents, masked phone, creation date and hour."""
+    return masked_orders(orders).where(F.col("reason").isNull()).select(*ORDER_TABLE_COLUMNS)
+
+
 def checked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest image per order id with its reject reason (null when accepted)."""
     return with_order_reason(latest_orders(order_images(spark, data_dir)))
@@ -89,8 +100,11 @@ def order_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted orders reduced to what revenue reports read."""
-    return accepted_orders(spark, data_dir).select("create_date", "create_hour", "total_amount")
+    """Accepted orders reduced to what revenue reports read, before the latest image of each is chosen."""
+    rows = images(read_changes(spark, data_dir), ORDER_TABLE, ("INSERT",), ["id", "create_time", "total_amount"])
+    accepted = with_order_reason(latest_orders(rows)).where(F.col("reason").isNull())
+    time = F.col("create_time")
+    return accepted.select(create_date(time).alias("create_date"), create_hour(time).alias("create_hour"), amount_cents(F.col("total_amount")).alias("total_amount"))
 
 
 def gmv_total(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY) -> DataFrame:
@@ -144,3 +158,38 @@ def order_lines(changes: DataFrame) -> DataFrame:
 def parse_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured order line inserts as typed rows with a reason for unusable ones."""
     return order_lines(read_changes(spark, data_dir))
+
+
+# An order is placed, paid, shipped and finished in this order.
+STATUSES = ["1001", "1002", "1003", "1004"]
+
+
+def status_timeline(changes: DataFrame) -> DataFrame:
+    """Per order: when it was placed, when it first moved to each later status, and the wait before each move.
+
+    An order whose insert was not captured has no ``placed_at``.  Copies of an
+    entry change nothing, since only first times are taken.
+    """
+    rows = shop_entries(changes, ORDER_TABLE, ("INSERT", "UPDATE")).select("seq", "ts", "op", F.posexplode("rows").alias("row_pos", "row"))
+    rows = rows.select(
+        "seq", "ts", "op", "row_pos", *image_fields(F.col("row.after"), ["id", "order_status"]),
+        image_fields(F.col("row.before"), ["order_status"])[0].alias("old_status"),
+    ).where(F.col("id").isNotNull())
+    position, updated = F.struct("seq", "row_pos"), F.col("op") == "UPDATE"
+
+    def first(condition) -> Column:
+        return F.min_by("ts", F.when(condition, position))
+
+    moves = [first(updated & (F.col("order_status") == s) & ~F.col("old_status").eqNullSafe(s)).alias(f"at_{s}") for s in STATUSES[1:]]
+    times = rows.groupBy(F.col("id").alias("order_id")).agg(first(~updated).alias("placed_at"), *moves)
+    steps = ["placed_at", *[f"at_{s}" for s in STATUSES[1:]]]
+    waits = [
+        (millis_of_timestamp(F.col(after)) - millis_of_timestamp(F.col(before))).alias(f"wait_{after[3:]}_ms")
+        for before, after in zip(steps, steps[1:], strict=False)
+    ]
+    return times.select("order_id", *steps, *waits)
+
+
+def order_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fulfilment times of every captured order."""
+    return status_timeline(read_changes(spark, data_dir))

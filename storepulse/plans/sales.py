@@ -9,6 +9,8 @@ profile as it stood when the sale job saw it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,21 +129,12 @@ def sale_pairs(orders: DataFrame, lines: DataFrame, within_ms: int = JOIN_WITHIN
     )
 
 
-def enrich_users(pairs: DataFrame, user_rows: DataFrame, as_of_ms: int) -> DataFrame:
-    """Add the buyer as known at each pair's time (left lookup; a miss keeps the row).
-
-    ``user_rows`` are user images (``id``, ``gender``, ``user_level``,
-    ``birthday``, ``seq``, ``row_pos``, ``ts``).  The join is on the user id
-    with the image time bounded by ``pair_ts``; per sale, the image with the
-    largest ``(seq, row_pos)`` wins.  A very active buyer's sales are spread by
-    the skew-join split of adaptive execution, and each sale meets only that
-    user's few images.
-    """
-    joined = _with_user_images(pairs, user_rows)
-    sale_cols = [c for c in pairs.columns]
-    user_struct = F.struct("u_seq", "u_pos", "u_id", "u_gender", "u_level", "u_birthday")
-    picked = joined.groupBy(*sale_cols).agg(F.max(F.when(F.col("u_id").isNotNull(), user_struct)).alias("u"))
-    return _user_fields(picked.select(*sale_cols, "u.*"), sale_cols, as_of_ms)
+def with_buyers(pairs: DataFrame, users: DataFrame, as_of_ms: int) -> DataFrame:
+    """Add the buyer from a user table with one row per ``id``; an unknown buyer keeps the sale."""
+    buyers = users.select(
+        F.col("id").alias("u_id"), F.col("gender").alias("u_gender"), F.col("user_level").alias("u_level"), F.col("birthday").alias("u_birthday")
+    )
+    return _user_fields(pairs.join(buyers, F.col("user_id") == F.col("u_id"), "left"), pairs.columns, as_of_ms)
 
 
 def _with_user_images(pairs: DataFrame, user_rows: DataFrame) -> DataFrame:
@@ -166,13 +159,28 @@ def _user_fields(rows: DataFrame, sale_cols, as_of_ms: int) -> DataFrame:
     )
 
 
-def sale_rows(changes: DataFrame, within_ms: int = JOIN_WITHIN_MS, as_of: str = AGE_AS_OF) -> DataFrame:
-    """The wide sale rows from the change log: one per ``doc_id``."""
+def sale_rows(
+    changes: DataFrame,
+    within_ms: int = JOIN_WITHIN_MS,
+    as_of: str = AGE_AS_OF,
+    of_days: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The wide sale rows from the change log: one per ``doc_id``.
+
+    ``of_days`` filters rows by their day ``dt``.  Orders without any image of
+    these days are then left out before the joins; the other images of an order
+    stay, since a later one may move its sales to another day.
+    """
     orders = distinct_images(changes, ORDER_TABLE, ("INSERT",), ["id", "order_status", "create_time", "user_id"])
     lines = distinct_images(changes, LINE_TABLE, ("INSERT",), ["id", "order_id", "sku_id", "sku_name", "order_price"])
+    if of_days:
+        ids = of_days(orders.select("id", F.substring_index("create_time", " ", 1).alias("dt"))).select("id").distinct()
+        orders = orders.join(ids, "id", "left_semi")
+        lines = lines.join(ids.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     users = images(changes, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS)
     pairs = sale_pairs(orders, lines, within_ms)
-    return latest_enriched(pairs, users, epoch_millis(as_of)).select(*SALE_COLUMNS)
+    sales = latest_enriched(pairs, users, epoch_millis(as_of)).select(*SALE_COLUMNS)
+    return of_days(sales) if of_days else sales
 
 
 def latest_enriched(pairs: DataFrame, user_rows: DataFrame, as_of_ms: int) -> DataFrame:

@@ -134,7 +134,7 @@ def term_filter(column: str, *values) -> Column:
 def day_corpus(spark: SparkSession, data_dir: str, date: str) -> tuple[DataFrame, str]:
     """The tokenized sale rows of one day, and the analyzer pattern."""
     pattern = analyzer_pattern(spark, data_dir)
-    sales = sale_rows(read_changes(spark, data_dir)).where(term_filter("dt", date))
+    sales = sale_rows(read_changes(spark, data_dir), of_days=lambda rows: rows.where(term_filter("dt", date)))
     return corpus(sales, pattern), pattern
 
 

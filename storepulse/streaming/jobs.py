@@ -3,6 +3,7 @@ orders, sales and the log collector."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ from storepulse.plans.changes import (
 from storepulse.plans.collector import quarantine, stamp_and_route
 from storepulse.plans.dau import DAY_KEYS, FIRST_ORDER
 from storepulse.plans.logs import LAUNCH_COLUMNS, EVENT_TOPIC, launches_from, with_record
-from storepulse.plans.sales import JOIN_WITHIN_MS, enrich_users, sale_pairs
+from storepulse.plans.orders import latest_orders, masked_orders, with_order_reason
+from storepulse.plans.sales import JOIN_WITHIN_MS, sale_pairs, with_buyers
 from storepulse.functions.timefmt import epoch_millis
 from storepulse.session import task_slots
 
@@ -191,12 +193,24 @@ def start_user_dimension(
 
 
 def start_order_table(
-    changes: DataFrame, table_path: str, checkpoint_path: str, processing_time: str | None = None
+    changes: DataFrame, table_path: str, rejects_path: str, checkpoint_path: str, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Maintain order images per batch; read latest per id, the order table and its
-    rejects are views of them (``plans.orders.with_order_reason``)."""
+    """Maintain the order table: cleaned orders with masked phones, appended per batch and read latest per id.
+
+    A rejected order is stored with its ``reason``, so that it replaces an
+    accepted one of the same id; each batch's rejects also go to ``rejects_path``.
+    """
     orders = images(changes, ORDER_TABLE, ("INSERT",), ORDER_FIELDS)
-    write = _append(table_path, ["id"], ["seq", "row_pos"], "last")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = masked_orders(with_order_reason(latest_orders(batch))).persist()
+        try:
+            append_batch(stored, table_path, batch_id)
+            rejects = stored.where(F.col("reason").isNotNull()).select("seq", "row_pos", "ts", "id", "reason")
+            append_batch(rejects, rejects_path, batch_id)
+        finally:
+            stored.unpersist()
+
     return _start(orders, checkpoint_path, processing_time, "update", write)
 
 
@@ -207,7 +221,7 @@ def start_sale_details(
     checkpoint_path: str,
     within_ms: int = JOIN_WITHIN_MS,
     lateness: str = "5 minutes",
-    age_as_of: str = "2025-03-10 00:00:00",
+    age_as_of: str | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Join orders and lines as they arrive, enrich with users, append sale documents.
@@ -217,6 +231,7 @@ def start_sale_details(
     images travel in the same micro-batch, so each batch first appends them to
     the user log and then looks up its buyers (latest image per id, read only
     for the ids the batch needs).  Documents are read latest per ``doc_id``.
+    Ages are as of ``age_as_of`` or, without it, of the time the batch runs.
     """
     entries = deduplicated_entries(changes, lateness)
     orders = images(entries, ORDER_TABLE, ("INSERT",), ["id", "order_status", "create_time", "user_id"])
@@ -224,7 +239,6 @@ def start_sale_details(
     pairs = sale_pairs(orders, lines, within_ms).withColumn("kind", F.lit("sale"))
     users = images(entries, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS).withColumn("kind", F.lit("user"))
     both = pairs.unionByName(users.withColumnRenamed("id", "u_id_raw"), allowMissingColumns=True)
-    as_of_ms = epoch_millis(age_as_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -239,7 +253,8 @@ def start_sale_details(
             known = read_latest(batch.sparkSession, users_path, user_rows.schema, ["id"], ["seq", "row_pos"]).join(
                 buyers, "id", "left_semi"
             )
-            enriched = enrich_users(sale, known, as_of_ms).drop("pair_ts")
+            as_of_ms = epoch_millis(age_as_of) if age_as_of else int(time.time() * 1000)
+            enriched = with_buyers(sale, known, as_of_ms).drop("pair_ts")
             append_batch(
                 last_per_key(enriched, ["doc_id"], ["line_seq", "line_pos", "order_seq", "order_pos"]), sales_path, batch_id
             )

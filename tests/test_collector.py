@@ -54,3 +54,11 @@ def test_archive_rerun_replaces_day(spark, small_dir, scratch):
     collector.write_collected(records, collector.quarantine(posts), out)
     lines = spark.read.text(f"{out}/archive")
     assert lines.count() == records.count()
+
+
+def test_malformed_bodies_go_to_the_quarantine(spark):
+    """Bodies made up for the test: a repeated key, text after the object, an object after a line break."""
+    bodies = ['{"a":1,"a":2}', '{"a":1} junk', '\n{"a":1}']
+    posts = spark.createDataFrame([(i, dt.datetime(2025, 3, 5), b) for i, b in enumerate(bodies)], "post_id long, received_at timestamp, body string")
+    assert [r["post_id"] for r in collector.stamp_and_route(posts).collect()] == [2]
+    assert {r["post_id"]: r["reason"] for r in collector.quarantine(posts).collect()} == {0: "bad_json", 1: "bad_json"}

@@ -11,6 +11,7 @@ from storepulse.plans.sql import reference_sql
 from tests.oracle import assert_matches
 
 CASES = {
+    "device_retention": dau.device_retention,
     "daily_active_devices": dau.daily_active_devices,
     "dau_total": dau.dau_total,
     "dau_hourly": dau.dau_hourly,

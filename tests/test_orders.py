@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -88,3 +89,23 @@ def test_later_snapshot_never_loses_an_id(spark, odd_dir):
     early = users.user_dimension_as_of(spark, odd_dir, "2025-03-05 00:00:00").select("id")
     late = users.user_dimension_as_of(spark, odd_dir, "2025-03-08 00:00:00").select("id")
     assert early.exceptAll(late).count() == 0 and late.count() >= early.count()
+
+
+def test_status_timeline(spark):
+    """First moves count, unchanged statuses and repeated entries don't."""
+
+    def image(status):
+        return [{"name": "id", "value": "7"}, {"name": "order_status", "value": status}]
+
+    # Change entries made up for the test: sequence number, second, status before and after.
+    steps = [(1, 0, None, "1001"), (2, 5, "1001", "1002"), (3, 6, "1002", "1002"), (4, 9, "1002", "1004"), (5, 11, "1001", "1002"), (2, 5, "1001", "1002")]
+    rows = [
+        (seq, dt.datetime(2025, 3, 5, 10, 0, second), "ROWDATA", "shopdb", "order_info", "UPDATE" if old else "INSERT",
+         [{"before": image(old) if old else None, "after": image(new)}])
+        for seq, second, old, new in steps
+    ]
+    part = "array<struct<name: string, value: string>>"
+    schema = f"seq long, ts timestamp, entry_type string, db_name string, table_name string, op string, rows array<struct<before: {part}, after: {part}>>"
+    row = orders.status_timeline(spark.createDataFrame(rows, schema)).first()
+    assert (row["placed_at"].second, row["at_1002"].second, row["at_1003"], row["at_1004"].second) == (0, 5, None, 9)
+    assert (row["wait_1002_ms"], row["wait_1003_ms"], row["wait_1004_ms"]) == (5000, None, None)

@@ -44,25 +44,24 @@ def test_interval_bounds_are_inclusive(spark):
     assert got == ["a", "b", "c"]
 
 
-def test_unknown_user_keeps_row(spark):
-    pairs = spark.createDataFrame(
-        [("1-a", "u9", _ts(10, 0, 0))], "doc_id string, user_id string, pair_ts timestamp"
-    )
-    users = spark.createDataFrame(
-        [("u1", "F", "2", "2000-01-01", 1, 0, _ts(9, 0, 0))],
-        "id string, gender string, user_level string, birthday string, seq long, row_pos int, ts timestamp",
-    )
-    row = sales.enrich_users(pairs, users, 0).first()
-    assert (row["user_age"], row["user_gender"], row["user_level"], row["user_known"]) == (0, None, None, False)
+def test_buyers_from_the_user_table(spark):
+    """A buyer is found whenever its row was written; an unknown one keeps the sale."""
+    pairs = spark.createDataFrame([("1-a", "u9"), ("1-b", "u1")], "doc_id string, user_id string")
+    users = spark.createDataFrame([("u1", "F", "2", "2000-01-01")], "id string, gender string, user_level string, birthday string")
+    got = {r["doc_id"]: (r["user_gender"], r["user_level"], r["user_known"]) for r in sales.with_buyers(pairs, users, 0).collect()}
+    assert got == {"1-a": (None, None, False), "1-b": ("F", "2", True)}
 
 
 def test_user_known_at_pair_time(spark):
-    pairs = spark.createDataFrame([("1-a", "u1", _ts(10, 0, 0))], "doc_id string, user_id string, pair_ts timestamp")
+    pairs = spark.createDataFrame(
+        [("1-a", "u1", _ts(10, 0, 0), 1, 0, 1, 0)],
+        "doc_id string, user_id string, pair_ts timestamp, order_seq long, order_pos int, line_seq long, line_pos int",
+    )
     users = spark.createDataFrame(
         [("u1", "F", "1", "2000-01-01", 1, 0, _ts(9, 0, 0)), ("u1", "M", "2", "2000-01-01", 2, 0, _ts(11, 0, 0))],
         "id string, gender string, user_level string, birthday string, seq long, row_pos int, ts timestamp",
     )
-    row = sales.enrich_users(pairs, users, 0).first()
+    row = sales.latest_enriched(pairs, users, 0).first()
     assert (row["user_gender"], row["user_level"], row["user_known"]) == ("F", "1", True)
 
 

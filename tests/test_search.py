@@ -83,16 +83,15 @@ def test_shares_examples(spark):
     assert {r["total"] for r in empty} == {0} and {r["share"] for r in empty} == {None}
 
 
-def test_bucketed_ranking_equals_window(spark):
-    """The bucketed path (forced with a tiny bucket size) gives the same positions as one window."""
+def test_ranking_over_many_tasks(spark):
+    """Positions equal those of a plain sort, within groups and over all rows."""
     rows = [(f"g{i % 3}", float((i * 7919) % 13), f"d{i:04d}") for i in range(500)]
-    df = spark.createDataFrame(rows, "g string, s double, doc_id string")
-    small = rank_rows(df, ["s", "doc_id"], ["g"], rows_per_bucket=40).collect()
-    plain = rank_rows(df, ["s", "doc_id"], ["g"]).collect()
-    assert sorted(map(tuple, small)) == sorted(map(tuple, plain))
-    glob_small = rank_rows(df, ["s", "doc_id"], rows_per_bucket=25).collect()
-    glob_plain = rank_rows(df, ["s", "doc_id"]).collect()
-    assert sorted(map(tuple, glob_small)) == sorted(map(tuple, glob_plain))
+    df = spark.createDataFrame(rows, "g string, s double, doc_id string").repartition(7)
+    everywhere = {r["doc_id"]: r["rank"] for r in rank_rows(df, ["s", "doc_id"]).collect()}
+    assert everywhere == {r[2]: n for n, r in enumerate(sorted(rows, key=lambda r: r[1:]), 1)}
+    grouped = {r["doc_id"]: r["rank"] for r in rank_rows(df, ["s", "doc_id"], ["g"]).collect()}
+    want = {r[2]: n for g in ("g0", "g1", "g2") for n, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: r[1:]), 1)}
+    assert grouped == want
 
 
 def test_search_all_collections_brute_force(spark, small_dir):

@@ -36,6 +36,7 @@ from storepulse.plans.changes import (
     read_changes,
     shop_entries,
 )
+from storepulse.sources.tables import scan_day
 
 DEFAULT_DAY = "2025-03-05"
 REASON_BAD_TIME = "bad_time"
@@ -109,7 +110,10 @@ def order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmv_total(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY) -> DataFrame:
     """Gross order amount created on ``date``, whatever the status; null when none."""
-    day = order_amounts(spark, data_dir).where(F.col("create_date") == date)
+    return _day_amount(order_amounts(spark, data_dir).where(F.col("create_date") == date), date)
+
+
+def _day_amount(day: DataFrame, date: str) -> DataFrame:
     return day.agg(F.sum("total_amount").cast(AMOUNT_TYPE).alias("order_amount")).select(
         F.lit(date).alias("create_date"), "order_amount"
     )
@@ -117,7 +121,26 @@ def gmv_total(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY) -> Da
 
 def gmv_hourly(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY) -> DataFrame:
     """Order amount created on ``date`` by creation hour; empty hours absent."""
-    day = order_amounts(spark, data_dir).where(F.col("create_date") == date)
+    return _hourly_amounts(order_amounts(spark, data_dir).where(F.col("create_date") == date))
+
+
+def _stored_day(spark: SparkSession, table_path: str, date: str) -> DataFrame:
+    """Accepted orders of one day of the stored order table; reads only that day's partition."""
+    columns = f"create_date string, create_hour string, total_amount {AMOUNT_TYPE}, reason string"
+    return scan_day(spark, table_path, date, "create_date", columns).where("reason is null")
+
+
+def stored_gmv_total(spark: SparkSession, table_path: str, date: str = DEFAULT_DAY) -> DataFrame:
+    """``gmv_total`` from the stored order table."""
+    return _day_amount(_stored_day(spark, table_path, date), date)
+
+
+def stored_gmv_hourly(spark: SparkSession, table_path: str, date: str = DEFAULT_DAY) -> DataFrame:
+    """``gmv_hourly`` from the stored order table."""
+    return _hourly_amounts(_stored_day(spark, table_path, date))
+
+
+def _hourly_amounts(day: DataFrame) -> DataFrame:
     return (
         day.groupBy("create_hour")
         .agg(F.sum("total_amount").cast(AMOUNT_TYPE).alias("order_amount"))

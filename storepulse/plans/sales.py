@@ -9,7 +9,7 @@ profile as it stood when the sale job saw it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ SALE_COLUMNS = [
     "doc_id", "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_name",
     "sku_price", "dt", "user_gender", "user_level", "user_age", "user_known",
 ]
+#: Log positions of a sale's line and order; of several rows with one ``doc_id`` the last by these is valid.
+SALE_POSITION = ["line_seq", "line_pos", "order_seq", "order_pos"]
 
 
 def interval_join(orders: DataFrame, lines: DataFrame, within_ms: int = JOIN_WITHIN_MS) -> DataFrame:
@@ -164,6 +166,7 @@ def sale_rows(
     within_ms: int = JOIN_WITHIN_MS,
     as_of: str = AGE_AS_OF,
     of_days: Callable[[DataFrame], DataFrame] | None = None,
+    columns: Sequence[str] = SALE_COLUMNS,
 ) -> DataFrame:
     """The wide sale rows from the change log: one per ``doc_id``.
 
@@ -179,7 +182,7 @@ def sale_rows(
         lines = lines.join(ids.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     users = images(changes, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS)
     pairs = sale_pairs(orders, lines, within_ms)
-    sales = latest_enriched(pairs, users, epoch_millis(as_of)).select(*SALE_COLUMNS)
+    sales = latest_enriched(pairs, users, epoch_millis(as_of)).select(*columns)
     return of_days(sales) if of_days else sales
 
 

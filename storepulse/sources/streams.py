@@ -25,8 +25,7 @@ def read_landing_stream(
 
 
 def read_broker_stream(spark: SparkSession, servers: str, topics: str, starting: str = "earliest") -> DataFrame:
-    """Subscribe to broker topics: ``msg_id``-less records with ``topic``, ``value``,
-    ``partition_no``, ``partition_offset`` and ``arrived_at``."""
+    """Subscribe to broker topics; see ``broker_messages`` for the columns."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -34,7 +33,17 @@ def read_broker_stream(spark: SparkSession, servers: str, topics: str, starting:
         .option("startingOffsets", starting)
         .load()
     )
+    return broker_messages(raw)
+
+
+def broker_messages(raw: DataFrame) -> DataFrame:
+    """Broker records as log messages: ``msg_id``, ``topic``, ``value``, ``partition_no``, ``partition_offset`` and ``arrived_at``.
+
+    ``msg_id`` is made of partition and offset, so a record read again keeps
+    its id; within a topic no two records share one.
+    """
     return raw.selectExpr(
+        "shiftleft(CAST(partition AS BIGINT), 40) + offset AS msg_id",
         "topic",
         "CAST(value AS STRING) AS value",
         "partition AS partition_no",

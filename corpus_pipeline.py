@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.decontamination import benchmark_overlap
-from storepulse.llm.lineage import shared_folder
 from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.packing import pack_documents
 from storepulse.llm.repeated_passages import remove_repeats
 from storepulse.llm.toxicity import fit_toxicity, score_toxicity
+from storepulse.session import shared_folder
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

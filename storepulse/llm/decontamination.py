@@ -13,7 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.lineage import cut_lineage, join_broadcast
+from storepulse.llm.lineage import join_broadcast
+from storepulse.session import cut_lineage
 
 WINDOW = 13
 #: What separates words: all of ASCII but letters and digits.

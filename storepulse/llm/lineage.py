@@ -1,42 +1,17 @@
-"""Cut a plan at a checkpoint that every executor can read."""
+"""Join with tables that are sent to every executor, in parts where they are large."""
 
 from __future__ import annotations
 
 import math
-import tempfile
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text in a table that is sent to every executor at once.
 BROADCAST_BYTES = 16 << 20
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder of this session, which the driver and all executors share.
-
-    It is the one the cluster names in ``spark.checkpoint.dir``.  Where none is
-    named, a session that runs in one process gets a temporary folder; a cluster
-    gets an error, since its executors would not see such a folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            if context.master != "local" and not context.master.startswith("local["):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-            root = tempfile.mkdtemp(prefix="run-")
-        context.setCheckpointDir(root)
-    return context.getCheckpointDir()
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read on from there."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def join_broadcast(rows: DataFrame, table: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Inner join of very many ``rows`` with a ``table`` that should be small, without a shuffle of the rows.
 

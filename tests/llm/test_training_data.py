@@ -161,3 +161,20 @@ def test_licence_notices_are_found_and_named(spark, docs):
     notices = spark.createDataFrame([(1000, "Some text.\nReleased under the MIT License.\nMore."), (1001, "Licensed under CC BY-NC 4.0."), (1002, "We license nothing to the public.")], "doc_id long, text string")
     found = licenses.find_notices(docs.select("doc_id", "text").union(notices)).collect()
     assert {(r["doc_id"], r["family"]) for r in found} == {(1000, "MIT"), (1001, "CC-BY-NC")}
+
+
+def test_every_licence_notice_is_returned(spark, docs):
+    texts = [
+        ("All rights reserved.", "All-Rights-Reserved"),
+        ("Copyright 2020 Example Ltd, all rights reserved", "All-Rights-Reserved"),
+        ("This work is licensed under the GNU General Public License, version 3.", "GPL"),
+        ("Released under the BSD 2-Clause License.", "BSD"),
+        ("Licensed under the Eclipse Public License, Version 2.0.", "unknown"),
+        ("Released under the ISC License.", "unknown"),
+        ("Licensed under CC BY-ND 4.0.", "unknown"),
+        ("All rights were discussed at the meeting.", None),
+        ("The licence office is open on Monday.", None),
+    ]
+    notices = spark.createDataFrame([(1000 + k, f"Some text.\n{text}\nMore.") for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = licenses.find_notices(docs.select("doc_id", "text").union(notices)).collect()
+    assert {(r["doc_id"], r["family"]) for r in found} == {(1000 + k, family) for k, (_, family) in enumerate(texts) if family}

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -30,6 +31,9 @@ CELLS = 256
 #: How byte-level tokenizers of this family split a text before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Very long white space up to where ``PIECES`` ends its piece: before its last character if text follows.
+LONG_SPACE = re.compile(rf"{SPACE}{{100000,}}(?=\Z|{re.escape(END_OF_TEXT)})|{SPACE}{{99999,}}(?={SPACE})")
 
 
 def load_encoder(path: str):
@@ -41,6 +45,18 @@ def load_encoder(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def encode_text(encoder, text: str) -> np.ndarray:
+    """The ids of a text.  The encoder's pattern fails on about a million white-space characters in a row, so such runs are then encoded apart."""
+    try:
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            parts += [encoder.encode_to_numpy(text[at : run.start()], allowed_special="all"), np.array(encoder._encode_single_piece(run.group()), np.uint32)]
+            at = run.end()
+        return np.concatenate([*parts, encoder.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 _encoders: dict = {}
 
 
@@ -50,7 +66,7 @@ def _piece_rows(path: str, sequence: int):
         for block in text_blocks(batches, "text"):
             row, start, length, crc, total = [], [], [], [], []
             for k, text in enumerate(block.column("text").to_pylist()):
-                ids = (encoder.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() if text else b"") + b"\0\0\0\0"
+                ids = (encode_text(encoder, text).astype("<u4").tobytes() if text else b"") + b"\0\0\0\0"
                 n = len(ids) // 4
                 for at in range(0, n, sequence):
                     row.append(k)

@@ -108,6 +108,15 @@ def test_packed_pieces_restore_every_document(docs, texts):
     assert max(ends.values()) <= 64 and sum(64 - n for n in ends.values()) < 3 * 64
 
 
+def test_very_long_white_space_is_encoded():
+    tokenizers = pytest.importorskip("tokenizers")
+    files = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    encoder, tokenizer = packing.load_encoder(f"{files}.tiktoken"), tokenizers.Tokenizer.from_file(f"{files}.json")
+    gap = " " * 1_000_000
+    for text in (f"one{gap}two", f"one {gap}\n", f"one\n{gap}\ttwo{gap}<|endoftext|> three", "\n" * 1_000_001 + "x"):
+        assert packing.encode_text(encoder, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_filling_is_the_best_one():
     assert best_total({5: 1, 7: 2, 11: 1}, 20) == 19 and best_total({3: 9}, 20) == 18 and best_total({}, 20) == 0
 

@@ -16,7 +16,7 @@ from storepulse.llm.near_duplicates import near_duplicates
 from storepulse.llm.packing import pack_documents
 from storepulse.llm.repeated_passages import remove_repeats
 from storepulse.llm.toxicity import fit_toxicity, score_toxicity
-from storepulse.session import shared_folder
+from storepulse.session import cut_lineage, shared_folder
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -31,9 +31,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keep one row of each group of near copies, the one with the smallest id; rows without an id come last.
+
+    Rows are told apart by a hash of id and text, so repeated ids and missing
+    ones are grouped by their texts too.  A text without words is no copy.
+    """
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    rows = docs.select(key.alias("key"), "doc_id", "text")
+    ids = rows.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    groups = near_duplicates(rows, "key").select("key", "component_id", (F.col("n_shingles") > 0).alias("worded")).distinct().join(ids, "key")
+    copies = F.when(F.col("worded"), F.col("n")).otherwise(1).alias("copies")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "key", copies)).alias("first"))
+    kept = cut_lineage(first.select("first.key", "first.copies"))
+    single, repeated = kept.where("copies = 1"), kept.where("copies > 1")
+    found = docs.join(single, key == single["key"], "left_semi")
+    if repeated.isEmpty():
+        return found
+    return found.union(docs.join(repeated, key == repeated["key"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     combined = np.zeros(len(words), np.uint64)
     for k in range(width):
         part = np.zeros(len(words), np.uint64)
-        part[: len(words) - k] = words[k:]
+        part[: max(0, len(words) - k)] = words[k:]
         combined = mix(combined + np.where(left > k, part, np.uint64(0)), k + 1)
     keep = (left >= width) | (place == 0)
     held = combined[keep]

@@ -5,7 +5,8 @@ elements.  Each line has a ratio of text to tags; smoothed along the page with a
 Gaussian, the ratios split into two clusters, and the lines of the upper one
 mark the content.  Where the page names its content element, the one that holds
 most of that content is kept as a whole; elsewhere the lines from the first to
-the last marked one are.  Elements that are never content don't get that far.
+the last marked one are, with the headings and paragraphs next to them in the
+same parent element.  Elements that are never content don't get that far.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ ASIDE = set("head script style noscript template nav header footer aside form bu
 #: Elements that stay within a line of text.
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr img".split())
 CONTENT = {"article", "main"}
+#: Elements whose text belongs with what stands beside them in their parent.
+FLOWING = set("p h1 h2 h3 h4 h5 h6".split())
 #: Words in an element's class, id or role that mark it as something else than content.
 MARKS = set(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -39,19 +42,19 @@ SMOOTHING = 1.0
 
 
 class PageLines(HTMLParser):
-    """Collects (text, tags in it, content element it is in) for every line outside of what is never content."""
+    """Collects (text, tags in it, content element it is in, parent element) for every line outside of what is never content."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, whether it is left out, its content element
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # element, whether it is left out, its content element, the parent of its text
         self.text: list[str] = []
-        self.tags = self.elements = 0
+        self.tags = self.elements = self.parents = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
+            self.lines.append((text, self.tags, *(self.open[-1][2:] if self.open else (0, 0))))
             self.tags = 0
         self.text = []
 
@@ -65,13 +68,16 @@ class PageLines(HTMLParser):
                 self.close_open("p", within=True)
         if tag in VOID:
             return
-        _, out, content = self.open[-1] if self.open else ("", False, 0)
+        _, out, content, parent = self.open[-1] if self.open else ("", False, 0, 0)
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         out = out or tag in ASIDE or (tag not in ("html", "body") and bool(names & MARKS)) or any(k == "hidden" for k, _ in attrs)
         if tag in CONTENT and not content:
             self.elements += 1
             content = self.elements
-        self.open.append((tag, out, content))
+        if tag not in INLINE and tag not in FLOWING:
+            self.parents += 1
+            parent = self.parents
+        self.open.append((tag, out, content, parent))
 
     def close_open(self, tag: str, within: bool = False) -> None:
         """Close the last open ``tag`` and what is open in it; ``within``: only if no element that can hold it lies between."""
@@ -118,7 +124,7 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    texts, tags, element = zip(*page.lines, strict=True)
+    texts, tags, element, parent = zip(*page.lines, strict=True)
     lengths, element = np.array([len(t) for t in texts], float), np.array(element)
     marked = content_lines(lengths, np.array(tags, float))
     if element.any():
@@ -127,7 +133,12 @@ def main_text(html: str | None) -> str:
         kept = element == weight.argmax()
     else:
         places = np.flatnonzero(marked)
-        kept = (np.arange(len(texts)) >= places[0]) & (np.arange(len(texts)) <= places[-1])
+        first, last, parents = places[0], places[-1], {parent[k] for k in places}
+        while first > 0 and parent[first - 1] in parents:
+            first -= 1
+        while last < len(texts) - 1 and parent[last + 1] in parents:
+            last += 1
+        kept = (np.arange(len(texts)) >= first) & (np.arange(len(texts)) <= last)
     return " ".join(t for t, k in zip(texts, kept, strict=True) if k)
 
 

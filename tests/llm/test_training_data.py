@@ -135,6 +135,15 @@ def test_article_is_taken_out_of_a_page():
     assert [main_text.main_text(x) for x in (None, "", "<<", "<nav>x</nav>")][::3] == ["", ""]
 
 
+def test_short_lines_at_the_edges_of_an_article_stay():
+    lines = ["A headline", *(f"Paragraph {k} " + "has a long text. " * 20 for k in range(3)), "The end."]
+    story = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{x}</p>" for x in lines[1:])
+    whole = " ".join(" ".join(lines).split())
+    assert main_text.main_text(f"<body>{story}</body>") == whole
+    menu = "<ul><li><a>One</a></li><li><a>Two</a></li></ul>"
+    assert main_text.main_text(f"<body>{menu}<div>{story}</div>{menu}<p>Imprint</p></body>") == whole
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 64))

@@ -28,10 +28,14 @@ from storepulse.session import cut_lineage, shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END = 2
-BLOCK_BYTES = 1 << 20
-#: Words whose ids a process remembers.
-KNOWN_WORDS = 100_000
+BLOCK_BYTES = 4 << 20
+#: Words whose ids a process remembers; the ones it meets first are the common ones.
+KNOWN_WORDS = 400_000
+#: Letters that have one lower-case form, and the marks that the tokenizer takes apart from them (no apostrophe: it may belong to the word).
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 READ_IDS = 1 << 19
+#: Stands for a missing id while documents are dealt to files.
+NO_ID = -(1 << 63)
 
 MAGIC = b"TOKIDS01"
 SAMPLE = 256
@@ -136,49 +140,76 @@ _tokenizers: dict = {}
 
 
 def _load(path: str):
+    """The tokenizer, its model alone for plain words, its form of letters, and the ids of words met so far."""
     if path not in _tokenizers:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        _tokenizers[path] = Tokenizer.from_file(path), {}
+        whole = Tokenizer.from_file(path)
+        model = Tokenizer(whole.model)
+        model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        _tokenizers[path] = whole, model, {}
     return _tokenizers[path]
 
 
+def _learn(tokenizer, words: list[str], known: dict[str, bytes]) -> None:
+    """Encode each word of a list apart."""
+    if words:
+        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))) * 4
+        known.update(zip(words, (ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)), strict=True))
+
+
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts behind one another, and how many each has.
 
     The tokenizer drops white space and never joins what it separates, so each
-    distinct word is encoded once.
+    distinct word is encoded once.  It also takes letters apart from the marks
+    behind them and in lower case, so a word is known whatever mark follows it.
     """
-    tokenizer, known = _load(path)
+    whole, model, known = _load(path)
     words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    new = [w for w in distinct if w not in known]
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = distinct
-    fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True)}
-    held = [fresh[w] if w in fresh else known[w] for w in distinct]
-    known.update(fresh if len(fresh) <= KNOWN_WORDS else {})
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    held = list(map(known.get, distinct))
+    new = [k for k, ids in enumerate(held) if ids is None]
+    # Letters and marks of each new word; anything else goes through the whole tokenizer.
+    parts = [(m[1].lower(), m[2]) if (m := PLAIN_WORD.fullmatch(distinct[k])) else (None, distinct[k]) for k in new]
+    met: dict[str, bytes] = {}
+    _learn(model, list({a for a, _ in parts if a is not None and a not in known}), met)
+    _learn(whole, list({b for _, b in parts if b not in known}), met)
+    for k, (a, b) in zip(new, parts, strict=True):
+        mark = met[b] if b in met else known[b]
+        held[k] = mark if a is None else (met[a] if a in met else known[a]) + mark
+    if len(known) < KNOWN_WORDS:
+        known.update(met)
+        known.update((distinct[k], held[k]) for k in new)
     ids, sizes = np.frombuffer(b"".join(held), "<u4"), np.array([len(h) // 4 for h in held], np.int64)
     starts = np.cumsum(sizes) - sizes
     order = coded.indices.to_numpy(zero_copy_only=False)
-    n = sizes[order] if len(order) else np.zeros(0, np.int64)
+    n = sizes[order]
     total = np.concatenate([[0], np.cumsum(n)])
-    flat = ids[np.repeat(starts[order] - total[:-1], n) + np.arange(total[-1])] if len(order) else np.zeros(0, "<u4")
+    flat = ids[np.repeat(starts[order] - total[:-1], n) + np.arange(total[-1])]
     bounds = total[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)]
     return flat, np.diff(bounds)
 
 
-def _encoded(path: str, end: int, width: int):
+def _encoded(path: str, end: int, width: int, bounds: np.ndarray):
+    """Ids of each document and the file it belongs to; documents whose own id is a bound are dealt to all files that may hold it."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seat = 0
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             flat, n = encode_texts(block.column("text"), path)
             ids = np.insert(flat, np.cumsum(n), end).astype(f"<u{width}")
             offsets = np.concatenate([[0], np.cumsum(n + 1)]) * width
             held = pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(ids.tobytes())])
-            yield pa.RecordBatch.from_arrays([block.column("id"), held.cast(pa.binary())], names=["id", "ids"])
+            names = pc.fill_null(block.column("id"), NO_ID).to_numpy()
+            low, high = (np.searchsorted(bounds, names, side) for side in ("left", "right"))
+            part = low + (seat + np.arange(len(n))) % (high - low + 1)
+            seat += len(n)
+            yield pa.RecordBatch.from_arrays([block.column("id"), held.cast(pa.binary()), pa.array(part.astype(np.int32))], names=["id", "ids", "part"])
 
     return rows
 
@@ -211,7 +242,7 @@ def _written(folder: str, width: int):
     return rows
 
 
-def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text", tokenizer: str | None = None, end: int = END) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text", tokenizer: str | None = None, end: int = END, n_files: int | None = None) -> DataFrame:
     """Encode all texts and write their ids to new files in ``folder``, in ascending order of the documents' ids.
 
     ``folder`` must be one that the driver and all executors share.  A document is
@@ -221,16 +252,21 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
     ``path``, ``n_docs``, ``n_ids`` and ``start``, the ids in all files before it;
     only files named there belong to the corpus.  No rows give no documents.
     ``tokenizer`` is a file that every executor can open and that drops white
-    space; by default one in ``$TOKENIZER_DIR``.
+    space; by default one in ``$TOKENIZER_DIR``.  There are ``n_files`` files, by
+    default as many as the session has shuffle partitions.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     width = 2 if max(_load(path)[0].get_vocab_size(), end + 1) <= 1 << 16 else 4
     system, root = open_folder(folder)
     system.create_dir(root)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    # Written down first, so that sorting by range doesn't encode twice; the seat splits an id that very many rows share.
-    encoded = cut_lineage(texts.mapInArrow(_encoded(path, end, width), "id long, ids binary").withColumn("seat", F.monotonically_increasing_id()))
-    files = cut_lineage(encoded.orderBy("id", "seat").select("id", "ids").mapInArrow(_written(folder, width), "part int, name string, n_docs long, n_ids long"))
+    n_files = n_files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Bounds from the ids alone, so that texts are read and encoded once.
+    key = F.coalesce("id", F.lit(NO_ID))
+    bounds = texts.agg(F.percentile_approx(key, [k / n_files for k in range(1, n_files)], 100 * n_files)).first()[0] if n_files > 1 else None
+    encoded = texts.mapInArrow(_encoded(path, end, width, np.array(bounds or [], np.int64)), "id long, ids binary, part int")
+    sorted_ids = encoded.repartitionById(n_files, "part").sortWithinPartitions("id").select("id", "ids")
+    files = cut_lineage(sorted_ids.mapInArrow(_written(folder, width), "part int, name string, n_docs long, n_ids long"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     return files.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "n_docs", "n_ids", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
 

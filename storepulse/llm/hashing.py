@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+#: Texts that are worked on at once: hashing them takes about 80 times their size.
+BLOCK_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 
 _BASE = 0x9E3779B97F4A7C15 | 5

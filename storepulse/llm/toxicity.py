@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from storepulse.llm.hashing import lower_ascii, mix, text_blocks
 
@@ -131,7 +131,7 @@ def score_texts(texts: Sequence[str | None], model: Model) -> np.ndarray:
 def _score_rows(model: Model):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", 1 << 20):
-            yield block.set_column(block.schema.get_field_index("text"), "score", pa.array(score_texts(block.column("text").to_pylist(), model)))
+            yield block.append_column("score", pa.array(score_texts(block.column("text").to_pylist(), model)))
 
     return rows
 
@@ -153,9 +153,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 def score_toxicity(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, to each row, in place of an earlier one; a null or empty text gets the score of no evidence."""
     rest = [c for c in docs.columns if c != "score"]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(text_column).alias("text"))
-    scored = rows.mapInArrow(_score_rows(model), StructType().add(rows.schema["row"]).add("score", "double"))
-    return scored.select(*[F.col("row").getField(c).alias(c) for c in rest], "score")
+    others = [F.col(f"`{c}`") for c in rest if c != text_column]
+    rows = docs.select(F.struct(*others or [F.lit(0).alias("none")]).alias("row"), F.col(f"`{text_column}`").alias("text"))
+    scored = rows.mapInArrow(_score_rows(model), StructType([*rows.schema.fields, StructField("score", DoubleType())]))
+    return scored.select(*[F.col("text").alias(c) if c == text_column else F.col("row").getField(c).alias(c) for c in rest], "score")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

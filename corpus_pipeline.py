@@ -20,14 +20,18 @@ from storepulse.session import cut_lineage, shared_folder
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id, text and the whole row, so that an operator's new columns can't clash with the documents' own."""
-    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    """Id, text and the other columns in one, so that an operator's new columns can't clash with the documents' own."""
+    return docs.select("doc_id", "text", F.struct("doc_id", *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("row"))
+
+
+def _unwrapped(wrapped: DataFrame, columns: list[str]) -> DataFrame:
+    return wrapped.select(*[F.col(c) if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(_wrapped(docs), model).where("score < 0.5").select("row.*")
+    return _unwrapped(score_toxicity(_wrapped(docs), model).where("score < 0.5"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +64,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which a twentieth or more stands in the benchmark."""
-    return benchmark_overlap(_wrapped(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("not contaminated").select("row.*")
+    found = benchmark_overlap(_wrapped(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _unwrapped(found.where("not contaminated"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # create_time must start with a date, one space, two hour digits and a colon.
 CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:"
 # A plain decimal: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 AMOUNT_TYPE = "decimal(18,2)"
 

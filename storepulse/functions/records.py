@@ -36,12 +36,13 @@ def parse_object(value: Column, schema: T.StructType = LOG_RECORD_SCHEMA) -> Col
 
 def is_json_object(value: Column) -> Column:
     """True when ``value`` is one well-formed JSON object and nothing else; one that repeats a key is not."""
-    # The parser stops at the end of the first value, so a number behind it shows that nothing else stood there.
-    followed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]"))), "$[1]", "int")
-    return F.coalesce(value.rlike(r"^\s*\{") & (followed == 0), F.lit(False))
+    # The parser stops at the end of the first value.  A number that the text can't know of, found behind it, shows that nothing else stood there.
+    mark = F.xxhash64(value)
+    followed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark, F.lit("]"))), "$[1]", "bigint")
+    return F.coalesce(value.rlike(r"^\s*\{") & (followed == mark), F.lit(False))
 
 
 def integer_millis(text: Column) -> Column:
     """Epoch milliseconds from a JSON number or digit string, else null; so is a time outside the years 1 to 9999."""
     millis = text.try_cast("bigint")
-    return F.when(text.rlike(r"^-?[0-9]+$") & millis.between(FIRST_MILLIS, LAST_MILLIS), millis)
+    return F.when(text.rlike(r"^-?[0-9]+\z") & millis.between(FIRST_MILLIS, LAST_MILLIS), millis)

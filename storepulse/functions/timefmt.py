@@ -61,4 +61,4 @@ def previous_day(day: str) -> str:
 
 def strict_date(text: Column) -> Column:
     """``text`` as a date when it is exactly ``yyyy-MM-dd`` and a real calendar day, else null."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))

@@ -53,7 +53,7 @@ def latest_orders(images: DataFrame) -> DataFrame:
 def with_order_reason(orders: DataFrame) -> DataFrame:
     reason = (
         F.when(~valid_create_time(F.col("create_time")), F.lit(REASON_BAD_TIME))
-        .when(~is_plain_decimal(F.col("total_amount")), F.lit(REASON_BAD_AMOUNT))
+        .when(~is_plain_decimal(F.col("total_amount")) | amount_cents(F.col("total_amount")).isNull(), F.lit(REASON_BAD_AMOUNT))
     )
     return orders.withColumn("reason", reason)
 
@@ -167,7 +167,7 @@ def order_lines(changes: DataFrame) -> DataFrame:
     """Order line images, each once, with typed price and quantity and a reject reason."""
     lines = distinct_images(changes, LINE_TABLE, ("INSERT",), LINE_FIELDS)
     price = price_double(F.col("order_price"))
-    num = F.when(F.col("sku_num").rlike(r"^[0-9]+$"), F.col("sku_num").try_cast("int"))
+    num = F.when(F.col("sku_num").rlike(r"^[0-9]+\z"), F.col("sku_num").try_cast("int"))
     reason = (
         F.when(F.col("order_id").isNull() | (F.col("order_id") == ""), F.lit("no_order_id"))
         .when(price.isNull(), F.lit("bad_price"))

@@ -220,7 +220,7 @@ def top_products_daily(spark: SparkSession, data_dir: str, top: int = TOP_PRODUC
     """
     from pyspark.sql import Window
 
-    sold = sale_details(spark, data_dir).where(F.col("sku_id").isNotNull() & F.col("dt").rlike(r"^\d{4}-\d{2}-\d{2}$"))
+    sold = sale_details(spark, data_dir).where(F.col("sku_id").isNotNull() & F.col("dt").rlike(r"^\d{4}-\d{2}-\d{2}\z"))
     per_product = sold.groupBy("dt", "sku_id").agg(
         F.count("*").alias("lines"), F.round(F.sum("sku_price"), 2).alias("line_value")
     )

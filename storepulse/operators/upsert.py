@@ -14,7 +14,7 @@ at insert (a day) or by a hash bucket of the key (``key_bucket``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,30 @@ def read_upserted(spark, table_path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
 
 
+def merge_partitions(batch: DataFrame, table_path: str, partition_col: str, merge: Callable[[DataFrame], DataFrame]) -> int:
+    """Put ``merge`` of the stored and the new rows in place of every partition that ``batch`` touches; returns their number.
+
+    ``batch`` has the table's columns.  It is written down first, so that its plan
+    runs once.  A partition of which ``merge`` leaves nothing is emptied.  Stopped
+    halfway, the same call can run again.
+    """
+    spark, staging_path = batch.sparkSession, work_dir(batch.sparkSession, "upsert-staging")
+    batch.write.parquet(f"{staging_path}/batch")
+    rows = spark.read.schema(batch.schema).parquet(f"{staging_path}/batch")
+    touched = rows.select(partition_col).distinct()
+    if hadoop_exists(spark, table_path):
+        rows = read_upserted(spark, table_path, batch.schema).join(touched, partition_col, "left_semi").select(*batch.columns).unionByName(rows)
+    merged = merge(rows)
+    merged.write.partitionBy(partition_col).parquet(f"{staging_path}/merged")
+    staged = read_upserted(spark, f"{staging_path}/merged", merged.schema)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
+    names = {r[0] for r in touched.collect()}
+    for name in names - {r[0] for r in staged.select(partition_col).distinct().collect()}:
+        staged.drop(partition_col).where("false").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{table_path}/{partition_col}={name}")
+    hadoop_delete(spark, staging_path)
+    return len(names)
+
+
 def upsert(
     batch: DataFrame,
     table_path: str,
@@ -46,24 +70,9 @@ def upsert(
     """Merge ``batch`` into the table at ``table_path``; returns the number of touched partitions.
 
     ``keep`` is ``last`` (largest ``order`` wins) or ``first`` (smallest wins).
-    The merged partitions are staged in a new folder under the session's
-    checkpoint root, which this call creates and removes.
     """
-    spark = batch.sparkSession
-    staging_path = work_dir(spark, "upsert-staging")
     pick = last_per_key if keep == "last" else first_per_key
-    reduced = pick(batch, keys, order)
-    merged = reduced
-    if hadoop_exists(spark, table_path):
-        existing = read_upserted(spark, table_path, reduced.schema).join(reduced.select(partition_col).distinct(), partition_col, "left_semi")
-        merged = pick(existing.select(*reduced.columns).unionByName(reduced), keys, order)
-
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = read_upserted(spark, staging_path, reduced.schema)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
-    touched = staged.select(partition_col).distinct().count()
-    hadoop_delete(spark, staging_path)
-    return touched
+    return merge_partitions(pick(batch, keys, order), table_path, partition_col, lambda rows: pick(rows, keys, order))
 
 
 def append_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:

@@ -60,6 +60,12 @@ def exploded_after_images(entries: DataFrame) -> DataFrame:
     ).select("seq", "ts", "op", "table_name", F.col("row_pos").cast("int").alias("row_pos"), F.col("row.after").alias("after"))
 
 
+def readable(image: Column) -> Column:
+    """Whether no column stands in an image twice; such an image has no certain values."""
+    names = F.transform(image, lambda x: x["name"])
+    return F.coalesce(F.size(F.array_distinct(names)) == F.size(names), F.lit(False))
+
+
 def image_fields(after: Column, fields: Sequence[str]) -> list[Column]:
     """Values of ``fields`` from an after image, by column name."""
     image = F.map_from_entries(after)
@@ -71,9 +77,10 @@ def images(changes: DataFrame, table: str, ops: Sequence[str], fields: Sequence[
 
     Redelivered entries give identical rows; callers that need each image once
     use ``distinct_images``, while latest-per-key selections are unaffected by
-    the copies.
+    the copies.  Images that name a column twice are left out; the replica load
+    quarantines them.
     """
-    rows = exploded_after_images(shop_entries(changes, table, ops)).where(F.col("after").isNotNull())
+    rows = exploded_after_images(shop_entries(changes, table, ops)).where(readable(F.col("after")))
     return rows.select("seq", "ts", "row_pos", *image_fields(F.col("after"), fields))
 
 
@@ -107,7 +114,7 @@ def captured_entries(changes: DataFrame) -> DataFrame:
         route = F.when(cond, F.lit(topic)) if route is None else route.when(cond, F.lit(topic))
         keep = cond if keep is None else keep | cond
     entries = changes.where((F.col("entry_type") == ROW_DATA) & (F.col("db_name") == SHOP_DB) & keep)
-    rows = exploded_after_images(entries).withColumn("topic", route)
+    rows = exploded_after_images(entries).where(F.col("after").isNull() | readable(F.col("after"))).withColumn("topic", route)
     return rows.select(
         "seq",
         "row_pos",

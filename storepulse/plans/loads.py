@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.timefmt import MS_PER_DAY
-from storepulse.operators.upsert import key_bucket, read_upserted, upsert
+from storepulse.operators.upsert import key_bucket, merge_partitions, read_upserted, upsert
 from storepulse.plans import alerts as alert_plans
+from storepulse.plans import channels as channel_plans
 from storepulse.plans import dau as dau_plans
 from storepulse.plans import orders as order_plans
 from storepulse.plans import sales as sale_plans
@@ -134,3 +135,20 @@ def fold_change_log(
     from storepulse.operators.upsert import read_latest
 
     return upsert(read_latest(spark, log_path, schema, keys, order, keep), table_path, keys, order, partition_col, keep)
+
+
+def store_user_history(images: DataFrame, table_path: str) -> int:
+    """Add user images (as ``plans.users`` reads them) to the stored history; they end the versions that they replace."""
+    new = images.where(F.col("id").isNotNull()).withColumnRenamed("ts", "valid_from")
+    new = new.withColumn("valid_to", F.lit(None).cast("timestamp")).withColumn("bucket", key_bucket(["id"]))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return user_plans.user_versions(rows.drop("valid_to").withColumnRenamed("valid_from", "ts")).select(*new.columns)
+
+    return merge_partitions(new, table_path, "bucket", merge)
+
+
+def store_channel_revenue(spark: SparkSession, data_dir: str, table_path: str) -> None:
+    """Write orders and their amount per channel, a folder for each creation day; days that are written again are replaced."""
+    revenue = channel_plans.daily_channel_revenue(spark, data_dir)
+    revenue.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("create_date").parquet(table_path)

@@ -28,8 +28,11 @@ from storepulse.plans.changes import (
     images,
     read_changes,
 )
+from storepulse.plans.users import user_versions
 
 JOIN_WITHIN_MS = 300_000
+#: Fields of an order line that only some reports read.
+EXTRA_LINE_FIELDS = ["sku_num"]
 AGE_AS_OF = "2025-03-10 00:00:00"
 
 SALE_COLUMNS = [
@@ -111,7 +114,7 @@ def sale_pairs(orders: DataFrame, lines: DataFrame, within_ms: int = JOIN_WITHIN
     )
     line = lines.select(
         F.col("id").alias("order_detail_id"), F.col("order_id"), F.col("sku_id"), F.col("sku_name"),
-        F.col("order_price"),
+        F.col("order_price"), *[c for c in EXTRA_LINE_FIELDS if c in lines.columns],
         F.col("ts").alias("line_ts"), F.col("seq").alias("line_seq"), F.col("row_pos").alias("line_pos"),
     )
     pairs = interval_join(o, line, within_ms)
@@ -126,6 +129,7 @@ def sale_pairs(orders: DataFrame, lines: DataFrame, within_ms: int = JOIN_WITHIN
         "sku_name",
         price_double(F.col("order_price")).alias("sku_price"),
         F.substring_index(F.col("create_time"), " ", 1).alias("dt"),
+        *[c for c in EXTRA_LINE_FIELDS if c in lines.columns],
         F.greatest("order_ts", "line_ts").alias("pair_ts"),
         "order_seq", "order_pos", "line_seq", "line_pos",
     )
@@ -139,14 +143,14 @@ def with_buyers(pairs: DataFrame, users: DataFrame, as_of_ms: int) -> DataFrame:
     return _user_fields(pairs.join(buyers, F.col("user_id") == F.col("u_id"), "left"), pairs.columns, as_of_ms)
 
 
-def _with_user_images(pairs: DataFrame, user_rows: DataFrame) -> DataFrame:
-    """Left join of pairs with the buyer's images captured no later than the pair."""
-    users = user_rows.select(
+def _with_user_versions(pairs: DataFrame, user_rows: DataFrame) -> DataFrame:
+    """Left join of pairs with the version of the buyer that held at the pair's time; there is one at most."""
+    users = user_versions(user_rows).select(
         F.col("id").alias("u_id"), F.col("gender").alias("u_gender"), F.col("user_level").alias("u_level"),
-        F.col("birthday").alias("u_birthday"), F.col("seq").alias("u_seq"), F.col("row_pos").alias("u_pos"),
-        F.col("ts").alias("u_ts"),
+        F.col("birthday").alias("u_birthday"), "valid_from", F.coalesce("valid_to", F.timestamp_micros(F.lit((1 << 63) - 1))).alias("valid_to"),
     )
-    return pairs.join(users, (F.col("user_id") == F.col("u_id")) & (F.col("u_ts") <= F.col("pair_ts")), "left")
+    held = (F.col("valid_from") <= F.col("pair_ts")) & (F.col("pair_ts") < F.col("valid_to"))
+    return pairs.join(users, (F.col("user_id") == F.col("u_id")) & held, "left")
 
 
 def _user_fields(rows: DataFrame, sale_cols, as_of_ms: int) -> DataFrame:
@@ -175,7 +179,7 @@ def sale_rows(
     stay, since a later one may move its sales to another day.
     """
     orders = distinct_images(changes, ORDER_TABLE, ("INSERT",), ["id", "order_status", "create_time", "user_id"])
-    lines = distinct_images(changes, LINE_TABLE, ("INSERT",), ["id", "order_id", "sku_id", "sku_name", "order_price"])
+    lines = distinct_images(changes, LINE_TABLE, ("INSERT",), ["id", "order_id", "sku_id", "sku_name", "order_price", *[c for c in EXTRA_LINE_FIELDS if c in columns]])
     if of_days:
         ids = of_days(orders.select("id", F.substring_index("create_time", " ", 1).alias("dt"))).select("id").distinct()
         orders = orders.join(ids, "id", "left_semi")
@@ -187,18 +191,10 @@ def sale_rows(
 
 
 def latest_enriched(pairs: DataFrame, user_rows: DataFrame, as_of_ms: int) -> DataFrame:
-    """One enriched row per ``doc_id`` in a single aggregate.
-
-    Ordering the joined rows by (line position, order position, buyer known,
-    buyer image position) and keeping the largest picks the latest pair of the
-    document and, within it, the latest buyer image captured by the pair's
-    time; a pair with no such image keeps its row with an unknown buyer.
-    """
-    joined = _with_user_images(pairs, user_rows)
-    known = F.col("u_id").isNotNull()
-    order = F.struct("line_seq", "line_pos", "order_seq", "order_pos", known.alias("k"), "u_seq", "u_pos")
+    """One row per ``doc_id``, that of its latest line and order, with the buyer as they were at the pair's time."""
     payload = [c for c in pairs.columns if c not in ("doc_id", "pair_ts")] + ["u_id", "u_gender", "u_level", "u_birthday"]
-    picked = joined.groupBy("doc_id").agg(F.max_by(F.struct(*payload), order).alias("r")).select("doc_id", "r.*")
+    joined = _with_user_versions(pairs, user_rows)
+    picked = joined.groupBy("doc_id").agg(F.max_by(F.struct(*payload), F.struct(*SALE_POSITION)).alias("r")).select("doc_id", "r.*")
     return _user_fields(picked, [c for c in pairs.columns if c != "pair_ts"], as_of_ms)
 
 

@@ -7,7 +7,7 @@ available for enriching their past sales.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.people import age_band, age_years
@@ -36,6 +36,23 @@ def user_dimension_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     return latest_users(user_images(spark, data_dir).where(F.col("ts") <= cutoff))
 
 
+def user_versions(images: DataFrame) -> DataFrame:
+    """Every image that ever was a user's latest one, with the time from and to which it was.
+
+    An image ends when the first later one was executed.  One that a later image
+    preceded in time never held and gives no row, so at any instant a user has
+    one version at most.
+    """
+    later = Window.partitionBy("id").orderBy(F.col("seq").desc(), F.col("row_pos").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    versions = images.where(F.col("id").isNotNull()).distinct().withColumn("valid_to", F.min("ts").over(later))
+    return versions.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("ts"))).withColumnRenamed("ts", "valid_from")
+
+
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each shop user with the span of time in which it held."""
+    return user_versions(user_images(spark, data_dir)).select(*USER_FIELDS, "seq", "valid_from", "valid_to")
+
+
 def with_age(users: DataFrame, as_of_ms: int, birthday: str = "birthday") -> DataFrame:
     age = age_years(F.col(birthday), as_of_ms)
     return users.withColumn("age", age).withColumn("band", age_band(F.col("age")))

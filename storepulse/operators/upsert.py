@@ -16,13 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.operators.dedup import first_per_key, last_per_key
-from storepulse.session import hadoop_delete, hadoop_exists, work_dir
+from storepulse.session import hadoop_delete, hadoop_exists, hadoop_names, work_dir
 
 DEFAULT_BUCKETS = 64
+#: Micro-batches after which a stream table is compacted.
+COMPACT_EVERY = 50
 
 
 def key_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -76,24 +79,62 @@ def upsert(
 
 
 def append_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder of a keyed change log.
+    """Write one micro-batch's rows to its own folder of a log that is kept as a whole, such as rejects.
 
-    A stream's batch writes only its own rows (cost grows with the batch, not
-    the table); a batch replayed after a failure has the same id and data and
-    rewrites the same folder, so nothing is added twice.
+    A batch replayed after a failure has the same id and data and rewrites the
+    same folder, so nothing is added twice.
     """
     batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
 
-def read_latest(spark, log_path: str, schema, keys: Sequence[str], order: Sequence[str], keep: str = "last") -> DataFrame:
-    """The table a keyed change log stands for: per key the first or last row by ``order``.
+def store_batch(batch: DataFrame, table_path: str, batch_id: int, keys: Sequence[str], order: Sequence[str], keep: str = "last", compact_every: int = COMPACT_EVERY) -> None:
+    """Add one micro-batch's rows to a keyed stream table: a base with one row per key, and a short tail of batches.
 
-    The choice is a partially aggregated ``min_by``/``max_by``, so reading
-    combines map-side and does not depend on batch order.
+    A batch writes only its own rows.  Every ``compact_every`` batches base and
+    tail become a new base.  Two bases take turns, and the tail has room for twice
+    the batches between them, so a base that was left unfinished is ignored and
+    made again, replaced rows leave storage, and the number of files to read stays
+    level.  Batch ids must go on rising: a stream with a new checkpoint needs a
+    new table.
     """
-    from pyspark.sql import types as T
+    slots = 2 * compact_every
+    _write_slot(batch, f"{table_path}/tail/{batch_id % slots}", batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        rows = _latest(batch.sparkSession, table_path, batch.schema, keys, order, keep, batch_id)
+        _write_slot(rows, f"{table_path}/base/{(batch_id + 1) // compact_every % 2}", batch_id)
 
-    struct = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    rows = spark.read.schema(struct).parquet(log_path).select(*struct.fieldNames())
-    pick = last_per_key if keep == "last" else first_per_key
-    return pick(rows, keys, order)
+
+def _write_slot(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.withColumn("upto", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("upto").parquet(path)
+
+
+def _slots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Last batch id and folder of each slot that was written to its end and holds rows."""
+    found = []
+    for slot in hadoop_names(spark, path):
+        names = hadoop_names(spark, f"{path}/{slot}")
+        if "_SUCCESS" in names:
+            found += [(int(n[len("upto=") :]), f"{path}/{slot}/{n}") for n in names if n.startswith("upto=")]
+    return sorted(found)
+
+
+def table_parts(spark: SparkSession, table_path: str, before: int | None = None) -> list[str]:
+    """Folders that hold a stream table now: its newest base, without one made at batch ``before``, and the tail behind it."""
+    bases = [b for b in _slots(spark, f"{table_path}/base") if before is None or b[0] < before]
+    upto, parts = (bases[-1][0], [bases[-1][1]]) if bases else (-1, [])
+    return parts + [path for batch_id, path in _slots(spark, f"{table_path}/tail") if batch_id > upto]
+
+
+def _latest(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str], order: Sequence[str], keep: str, before: int | None) -> DataFrame:
+    parts = table_parts(spark, table_path, before)
+    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    return (last_per_key if keep == "last" else first_per_key)(rows, keys, order)
+
+
+def read_latest(spark: SparkSession, table_path: str, schema: StructType | str, keys: Sequence[str], order: Sequence[str], keep: str = "last") -> DataFrame:
+    """The rows of a keyed stream table: per key the first or last one by ``order``.
+
+    The choice combines before the shuffle and does not depend on batch order.
+    """
+    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    return _latest(spark, table_path, struct, keys, order, keep, None)

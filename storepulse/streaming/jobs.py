@@ -6,12 +6,12 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators.dedup import first_per_key, last_per_key
-from storepulse.operators.upsert import append_batch, read_latest
+from storepulse.operators.upsert import append_batch, read_latest, store_batch
 from storepulse.plans.alerts import COUPON, ITEM_VIEW, abusive, alert_documents, throttle, window_summaries
 from storepulse.plans.changes import (
     LINE_TABLE,
@@ -26,7 +26,7 @@ from storepulse.plans.collector import quarantine, stamp_and_route
 from storepulse.plans.dau import DAY_KEYS, FIRST_ORDER
 from storepulse.plans.logs import LAUNCH_COLUMNS, EVENT_TOPIC, launches_from, with_record
 from storepulse.plans.orders import latest_orders, masked_orders, with_order_reason
-from storepulse.plans.sales import JOIN_WITHIN_MS, sale_pairs, with_buyers
+from storepulse.plans.sales import JOIN_WITHIN_MS, SALE_POSITION, sale_pairs, with_buyers
 from storepulse.functions.timefmt import epoch_millis
 from storepulse.session import task_slots
 
@@ -69,12 +69,12 @@ def _writer(df: DataFrame, checkpoint_path: str, processing_time: str | None, mo
     return writer
 
 
-def _append(log_path: str, keys, order, keep: str):
-    """A foreachBatch writer: the batch reduced per key, appended under its batch id."""
+def _store(table_path: str, keys, order, keep: str):
+    """A foreachBatch writer: the batch reduced per key, added to a keyed stream table."""
     pick = last_per_key if keep == "last" else first_per_key
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(pick(batch, keys, order), log_path, batch_id)
+        store_batch(pick(batch, keys, order), table_path, batch_id, keys, order, keep)
 
     return write
 
@@ -90,34 +90,39 @@ def start_daily_active_devices(
 
     A watermarked aggregation keeps the running earliest launch per device-day
     (state for a day is dropped once the watermark passes it) and emits the
-    device-days each micro-batch changed; each batch appends those rows under
-    its batch id, and the table is ``read_latest`` of that log with the
-    earliest launch winning, so a batch costs what it changed.  ``batch_counts``
-    tells how many device-days each micro-batch added.
+    device-days each micro-batch changed; the table is ``read_latest`` with the
+    earliest launch winning, so a batch costs what it changed.  How many device-days
+    a micro-batch was the first to see is counted while it is written; ``batch_counts``
+    reads these figures.
     """
     rows = launches_from(messages.select("msg_id", "topic", "value")).withColumn(
         "event_time", F.timestamp_millis(F.col("dt"))
     )
     payload = [c for c in LAUNCH_COLUMNS if c not in DAY_KEYS]
+    # A micro-batch has one current time, also when it is run again.
+    now = F.current_timestamp()
     first = (
         rows.withWatermark("event_time", lateness)
+        .withColumn("now", now)
         .groupBy(F.window("event_time", "1 day").alias("day"), *DAY_KEYS)
-        .agg(F.min_by(F.struct(*payload), F.struct(*FIRST_ORDER)).alias("r"))
-        .select(*DAY_KEYS, *[F.col("r").getField(c).alias(c) for c in payload])
-        .select(*LAUNCH_COLUMNS)
+        .agg(F.min_by(F.struct(*payload), F.struct(*FIRST_ORDER)).alias("r"), F.min("now").alias("seen"))
+        .select(*DAY_KEYS, *[F.col("r").getField(c).alias(c) for c in payload], (F.col("seen") == now).alias("new"))
+        .select(*LAUNCH_COLUMNS, "new")
     )
-    write = _append(table_path, DAY_KEYS, FIRST_ORDER, "first")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = Observation()
+        rows = batch.observe(counted, F.count_if("new").alias("device_days")).select(*LAUNCH_COLUMNS)
+        store_batch(rows, table_path, batch_id, DAY_KEYS, FIRST_ORDER, "first")
+        count = batch.sparkSession.createDataFrame([(counted.get["device_days"],)], "device_days bigint")
+        append_batch(count.coalesce(1), f"{table_path}/counts", batch_id)
+
     return _start(first, checkpoint_path, processing_time, "update", write)
 
 
 def batch_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """``(batch_id, device_days)``: the device-days that each micro-batch was the first to write.
-
-    Counted from what the batches have stored, so the figures cover the whole
-    life of the stream and add up to the number of daily active devices.
-    """
-    first = spark.read.parquet(table_path).groupBy(*DAY_KEYS).agg(F.min("batch_id").alias("batch_id"))
-    return first.groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(F.count("*").alias("device_days"))
+    """``(batch_id, device_days)``: the device-days that each micro-batch was the first to see."""
+    return spark.read.schema("device_days bigint, batch_id bigint").parquet(f"{table_path}/counts").select("batch_id", "device_days")
 
 
 def start_coupon_alerts(
@@ -132,9 +137,9 @@ def start_coupon_alerts(
     Emitting only closed windows means a later item view can still veto a
     window before it alerts.  The watermark is taken before validity filters,
     so idle-topic heartbeats also advance it; only coupon claims and item views
-    (all the rule reads) go on to the windows.  Alert documents are appended per
-    batch; reading them latest-per-``doc_id`` (by ``ts``) gives one per
-    device-minute, the latest window winning.
+    (all the rule reads) go on to the windows.  Alert documents are read
+    latest-per-``doc_id`` (by ``ts``), which gives one per device-minute, the latest
+    window winning.
     """
     parsed = with_record(messages.where(F.col("topic") == EVENT_TOPIC).select("value"))
     timed = parsed.withColumn("event_time", F.timestamp_millis(F.col("dt"))).withWatermark("event_time", lateness)
@@ -154,7 +159,7 @@ def start_coupon_alerts(
     summaries = window_summaries(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(throttle(alert_documents(abusive(batch))), table_path, batch_id)
+        store_batch(throttle(alert_documents(abusive(batch))), table_path, batch_id, ["doc_id"], ["ts"])
 
     return _start(summaries, checkpoint_path, processing_time, "append", write)
 
@@ -188,7 +193,7 @@ def start_user_dimension(
 ) -> StreamingQuery:
     """Maintain the user table: images appended per batch, read latest per id by log position."""
     users = images(changes, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS)
-    write = _append(table_path, ["id"], ["seq", "row_pos"], "last")
+    write = _store(table_path, ["id"], ["seq", "row_pos"], "last")
     return _start(users, checkpoint_path, processing_time, "update", write)
 
 
@@ -205,7 +210,7 @@ def start_order_table(
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = masked_orders(with_order_reason(latest_orders(batch))).persist()
         try:
-            append_batch(stored, table_path, batch_id)
+            store_batch(stored, table_path, batch_id, ["id"], ["seq", "row_pos"])
             rejects = stored.where(F.col("reason").isNotNull()).select("seq", "row_pos", "ts", "id", "reason")
             append_batch(rejects, rejects_path, batch_id)
         finally:
@@ -247,7 +252,7 @@ def start_sale_details(
                 F.col("u_id_raw").alias("id"), *[c for c in USER_FIELDS if c != "id"], "seq", "row_pos", "ts"
             )
             # Users first, so this batch's sales see this batch's user changes.
-            append_batch(last_per_key(user_rows, ["id"], ["seq", "row_pos"]), users_path, batch_id)
+            store_batch(last_per_key(user_rows, ["id"], ["seq", "row_pos"]), users_path, batch_id, ["id"], ["seq", "row_pos"])
             sale = batch.where(F.col("kind") == "sale").select(*pairs.columns).drop("kind")
             buyers = sale.select(F.col("user_id").alias("id")).distinct()
             known = read_latest(batch.sparkSession, users_path, user_rows.schema, ["id"], ["seq", "row_pos"]).join(
@@ -255,9 +260,7 @@ def start_sale_details(
             )
             as_of_ms = epoch_millis(age_as_of) if age_as_of else int(time.time() * 1000)
             enriched = with_buyers(sale, known, as_of_ms).drop("pair_ts")
-            append_batch(
-                last_per_key(enriched, ["doc_id"], ["line_seq", "line_pos", "order_seq", "order_pos"]), sales_path, batch_id
-            )
+            store_batch(last_per_key(enriched, ["doc_id"], SALE_POSITION), sales_path, batch_id, ["doc_id"], SALE_POSITION)
         finally:
             batch.unpersist()
 

@@ -132,12 +132,12 @@ def test_broker_messages_have_lasting_ids(spark):
 
 
 def test_fold_change_log_twice(spark, scratch):
-    from storepulse.operators.upsert import append_batch
+    from storepulse.operators.upsert import store_batch
 
     log, table = _path(scratch, "log"), _path(scratch, "folded")
     schema = "k string, v long, seq long, day string"
-    append_batch(spark.createDataFrame([("a", 1, 2, "d1"), ("b", 2, 1, "d2")], schema), log, 0)
-    append_batch(spark.createDataFrame([("a", 7, 1, "d1"), ("b", 3, 5, "d2")], schema), log, 1)
+    store_batch(spark.createDataFrame([("a", 1, 2, "d1"), ("b", 2, 1, "d2")], schema), log, 0, ["k"], ["seq"])
+    store_batch(spark.createDataFrame([("a", 7, 1, "d1"), ("b", 3, 5, "d2")], schema), log, 1, ["k"], ["seq"])
     for _ in range(2):
         loads.fold_change_log(spark, log, schema, ["k"], ["seq"], table, "day")
     got = sorted(tuple(r) for r in read_upserted(spark, table, T.StructType.fromDDL(schema)).collect())

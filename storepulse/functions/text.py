@@ -3,14 +3,16 @@
 A text is lower-cased (no other normalization) and scanned left to right; at
 each position the longest custom dictionary word starting there is taken,
 else one Han character, else the longest run of letters and digits that are
-not Han; any other character only separates tokens.  Java regular expressions
-try alternatives in order, so listing dictionary words longest first before
-the two base classes gives exactly that scan.
+not Han; any other character only separates tokens.  The dictionary becomes a tree
+of shared beginnings, which takes the longest word there is and looks at few
+alternatives however many words it holds; the two base classes come after it.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +28,31 @@ def _escape(word: str) -> str:
     return "".join("\\" + ch if ch in _REGEX_SPECIAL else ch for ch in word)
 
 
+def _tree(words: list[str]) -> str:
+    """Pattern for the longest of sorted, distinct words; with an empty one among them it may also match nothing."""
+    optional, words = words[0] == "", words[words[0] == "" :]
+    if not words:
+        return ""
+    start = os.path.commonprefix([words[0], words[-1]])
+    if start:
+        body = _escape(start) + _tree([w[len(start) :] for w in words])
+    else:
+        body = "(?:" + _choice([(c, list(group)) for c, group in groupby(words, key=lambda w: w[0])]) + ")"
+    return f"(?:{body})?" if optional else body
+
+
+def _choice(groups: list[tuple[str, list[str]]]) -> str:
+    """Alternatives by first character, halved until few are left to try."""
+    if len(groups) <= 8:
+        return "|".join(_tree(words) for _, words in groups)
+    half = len(groups) // 2
+    return f"(?=[{_escape(groups[0][0])}-{_escape(groups[half - 1][0])}])(?:{_choice(groups[:half])})|{_choice(groups[half:])}"
+
+
 def token_pattern(words: Iterable[str] = ()) -> str:
-    """The tokenizing regular expression for a dictionary (lower-cased, longest first)."""
-    distinct = sorted({w.lower() for w in words if w}, key=lambda w: (-len(w), w))
-    parts = [_escape(w) for w in distinct] + [HAN_CHAR, WORD_RUN]
+    """The tokenizing regular expression for a dictionary, in lower case."""
+    distinct = sorted({w.lower() for w in words if w})
+    parts = ([_tree(distinct)] if distinct else []) + [HAN_CHAR, WORD_RUN]
     return "(?:" + "|".join(parts) + ")"
 
 

@@ -121,24 +121,8 @@ def _compare(centre: np.ndarray, rotation: np.ndarray, cosine: float):
     return rows
 
 
-def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = 0.95) -> DataFrame:
-    """Link vectors whose cosine is ``cosine`` or more, and group what is linked.
-
-    Returns one row per input row: the id (a whole number), ``n_links`` (other
-    vectors linked directly), ``component_id`` (smallest id reachable) and
-    ``kept``.  Vectors that are null, empty or zero, or hold a null or
-    non-finite component, link with nothing, nor do those of another length
-    than the most common one.  No pair below the threshold is linked; a pair
-    just above it can be missed if its codes agree on fewer than two parts.
-    """
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    fine = F.col("id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    usable = rows.where(fine)
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept")).withColumnRenamed("id", id_column)
-    if length is None:
-        return alone
-    usable = usable.where(F.size("vector") == length["n"])
+def _near_of_one_length(usable: DataFrame, cosine: float) -> DataFrame:
+    """Links and groups of vectors that all have the same number of components."""
     # Equal vectors are compared once and counted as often as they occur.
     classes = cut_lineage(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     sample = classes.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas().sort_values("id")
@@ -159,10 +143,29 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     named = classes.join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
         "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )
-    usable = usable.join(named, "vector").select("id", "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
-    rest = rows.where(~F.coalesce(fine & (F.size("vector") == length["n"]), F.lit(False)))
-    rest = rest.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    return usable.union(rest).withColumnRenamed("id", id_column)
+    return usable.join(named, "vector").select("id", "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def near_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = 0.95) -> DataFrame:
+    """Link vectors whose cosine is ``cosine`` or more, and group what is linked.
+
+    Returns one row per input row: the id (a whole number), ``n_links`` (other
+    vectors linked directly), ``component_id`` (smallest id reachable) and
+    ``kept``.  Vectors that are null, empty or zero, or hold a null or
+    non-finite component, link with nothing.  Vectors of different lengths aren't
+    compared; each length is searched on its own.  No pair below the threshold is
+    linked; a pair just above it can be missed if its codes agree on fewer than two
+    parts.
+    """
+    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    fine = F.col("id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
+    size = F.size("vector")
+    lengths = sorted(r["n"] for r in rows.where(fine).groupBy(size.alias("n")).count().where("count > 1").collect())
+    rest = rows.where(~F.coalesce(fine & size.isin(lengths), F.lit(False)))
+    found = rest.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    for n in lengths:
+        found = _near_of_one_length(rows.where(fine & (size == n)), cosine).union(found)
+    return found.withColumnRenamed("id", id_column)
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,16 @@ def test_near_vectors_match_brute_force(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(201, 207))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(2)
+    rows = [(k, v) for n in (3, 8, 40) for k, v in enumerate(np.repeat(rng.normal(size=(15, n)), 2, axis=0).tolist(), 100 * n)]
+    found = {r["vec_id"]: r for r in vectors.near_vectors(spark.createDataFrame([*rows, (1, [1.0, 2.0])], "vec_id long, embedding array<double>")).collect()}
+    assert len(found) == len(rows) + 1 and found[1]["n_links"] == 0
+    for k, v in rows:
+        unit = {j: np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w) for j, w in rows if len(w) == len(v) and j != k}
+        assert found[k]["n_links"] >= 1 and found[k]["n_links"] <= sum(c >= 0.95 - 1e-12 for c in unit.values())
+
+
 def test_toxicity_learns_words_and_their_misspellings():
     rng = random.Random(3)
     make = lambda bad: " ".join(words(rng.randrange(10**6), rng.randint(10, 80)) + ["wretched" if bad else "pleasant"] + words(rng.randrange(10**6), 20))

@@ -51,13 +51,16 @@ def merge_partitions(batch: DataFrame, table_path: str, partition_col: str, merg
     touched = rows.select(partition_col).distinct()
     if hadoop_exists(spark, table_path):
         rows = read_upserted(spark, table_path, batch.schema).join(touched, partition_col, "left_semi").select(*batch.columns).unionByName(rows)
-    merged = merge(rows)
+    # Rows of a partition go to few files; adaptive execution splits a partition that is very large.
+    merged = merge(rows).hint("rebalance", F.col(partition_col))
     merged.write.partitionBy(partition_col).parquet(f"{staging_path}/merged")
     staged = read_upserted(spark, f"{staging_path}/merged", merged.schema)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
+    staged.hint("rebalance", F.col(partition_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path)
     names = {r[0] for r in touched.collect()}
     for name in names - {r[0] for r in staged.select(partition_col).distinct().collect()}:
-        staged.drop(partition_col).where("false").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{table_path}/{partition_col}={name}")
+        emptied = f"{table_path}/{partition_col}={name}"
+        if hadoop_exists(spark, emptied):
+            staged.drop(partition_col).where("false").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(emptied)
     hadoop_delete(spark, staging_path)
     return len(names)
 

@@ -12,6 +12,7 @@ same parent element.  Elements that are never content don't get that far.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -48,6 +49,7 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, bool, int, int]] = []  # element, whether it is left out, its content element, the parent of its text
+        self.held: Counter[str] = Counter()  # open elements by name
         self.text: list[str] = []
         self.tags = self.elements = self.parents = 0
 
@@ -78,11 +80,15 @@ class PageLines(HTMLParser):
             self.parents += 1
             parent = self.parents
         self.open.append((tag, out, content, parent))
+        self.held[tag] += 1
 
     def close_open(self, tag: str, within: bool = False) -> None:
         """Close the last open ``tag`` and what is open in it; ``within``: only if no element that can hold it lies between."""
+        if not self.held[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
+                self.held.subtract(element[0] for element in self.open[k:])
                 del self.open[k:]
                 return
             if within and self.open[k][0] not in INLINE:

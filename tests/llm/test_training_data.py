@@ -135,6 +135,11 @@ def test_article_is_taken_out_of_a_page():
     assert [main_text.main_text(x) for x in (None, "", "<<", "<nav>x</nav>")][::3] == ["", ""]
 
 
+def test_very_many_stray_end_tags_change_nothing():
+    stray = "<b>" * 20_000 + "</i>" * 50_000
+    assert main_text.main_text(f"<article><p>One {stray} line.</p></article>") == "One line."
+
+
 def test_short_lines_at_the_edges_of_an_article_stay():
     lines = ["A headline", *(f"Paragraph {k} " + "has a long text. " * 20 for k in range(3)), "The end."]
     story = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{x}</p>" for x in lines[1:])

@@ -100,12 +100,35 @@ def order_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_orders(spark, data_dir)
 
 
-def order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted orders reduced to what revenue reports read, before the latest image of each is chosen."""
-    rows = images(read_changes(spark, data_dir), ORDER_TABLE, ("INSERT",), ["id", "create_time", "total_amount"])
+def accepted_fields(changes: DataFrame, *fields: str) -> DataFrame:
+    """Accepted orders reduced to what reports read, before the latest image of each is chosen.
+
+    Besides ``fields`` they have ``create_date``, ``create_hour``, ``total_amount`` in
+    cents and ``ordered_at``, the time of the log entry that an order comes from.
+    """
+    rows = images(changes, ORDER_TABLE, ("INSERT",), list(dict.fromkeys(["id", "create_time", "total_amount", *fields])))
     accepted = with_order_reason(latest_orders(rows)).where(F.col("reason").isNull())
     time = F.col("create_time")
-    return accepted.select(create_date(time).alias("create_date"), create_hour(time).alias("create_hour"), amount_cents(F.col("total_amount")).alias("total_amount"))
+    return accepted.select(
+        *fields, create_date(time).alias("create_date"), create_hour(time).alias("create_hour"),
+        amount_cents(F.col("total_amount")).alias("total_amount"), F.col("ts").alias("ordered_at"),
+    )
+
+
+def order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted orders reduced to creation date and hour and amount."""
+    return accepted_fields(read_changes(spark, data_dir)).drop("ordered_at")
+
+
+def province_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map report: each creation day's orders, buyers and order amount by province; ``unknown`` where an order names none."""
+    orders = accepted_fields(read_changes(spark, data_dir), "province_id", "user_id")
+    province = F.when(F.col("province_id") != "", F.col("province_id")).otherwise("unknown")
+    # A buyer's orders are summed first, so that counting buyers moves one row for each of them.
+    buyers = orders.groupBy("create_date", province.alias("province"), "user_id").agg(F.count("*").alias("n"), F.sum("total_amount").alias("amount"))
+    return buyers.groupBy("create_date", "province").agg(
+        F.sum("n").alias("n_orders"), F.count("user_id").alias("n_buyers"), F.sum("amount").cast(AMOUNT_TYPE).alias("order_amount")
+    )
 
 
 def gmv_total(spark: SparkSession, data_dir: str, date: str = DEFAULT_DAY) -> DataFrame:

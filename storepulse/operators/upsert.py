@@ -26,6 +26,8 @@ from storepulse.session import hadoop_delete, hadoop_exists, hadoop_names, work_
 DEFAULT_BUCKETS = 64
 #: Micro-batches after which a stream table is compacted.
 COMPACT_EVERY = 50
+#: Versions that are kept of a small stream table, which each micro-batch writes anew.
+VERSIONS = 10
 
 
 def key_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -141,3 +143,17 @@ def read_latest(spark: SparkSession, table_path: str, schema: StructType | str,
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     return _latest(spark, table_path, struct, keys, order, keep, None)
+
+
+def store_version(rows: DataFrame, table_path: str, batch_id: int, versions: int = VERSIONS) -> None:
+    """Write a small stream table anew, as it is after micro-batch ``batch_id``; ``versions`` folders take turns.
+
+    A reader has that many micro-batches' time to finish before its files are replaced.
+    """
+    _write_slot(rows, f"{table_path}/{batch_id % versions}", batch_id)
+
+
+def read_version(spark: SparkSession, table_path: str, schema: str, before: int | None = None) -> DataFrame:
+    """A stream table's newest complete version, or the newest from before micro-batch ``before``; empty if there is none."""
+    found = [path for batch_id, path in _slots(spark, table_path) if before is None or batch_id < before]
+    return spark.read.schema(schema).parquet(found[-1]) if found else spark.createDataFrame([], schema)

@@ -39,9 +39,24 @@ MARKS = set(
     "dialog disqus footer form gdpr header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion "
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that inside an article name parts of its own, such as its headline.
+OWN_PARTS = set("alert banner header masthead notice notices".split())
 SMOOTHING = 1.0
 
 
+def is_marked(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool:
+    """Whether an element's class, id or role says that it is no content.
+
+    ``inside`` an article, parts of its own don't count, and a heading or paragraph
+    has to bear the word as a whole name: ``ad``, but not ``ad-free-edition``.
+    """
+    if tag in ("html", "body"):
+        return False
+    names = [v.lower() for k, v in attrs if k in ("class", "id", "role") and v]
+    words = {w for n in names for w in (n.split() if inside and tag in FLOWING else re.split(r"[^a-z]+", n))}
+    return bool(words & (MARKS - OWN_PARTS if inside else MARKS))
+
+
 class PageLines(HTMLParser):
     """Collects (text, tags in it, content element it is in, parent element) for every line outside of what is never content."""
 
@@ -71,8 +86,7 @@ class PageLines(HTMLParser):
         if tag in VOID:
             return
         _, out, content, parent = self.open[-1] if self.open else ("", False, 0, 0)
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        out = out or tag in ASIDE or (tag not in ("html", "body") and bool(names & MARKS)) or any(k == "hidden" for k, _ in attrs)
+        out = out or tag in ASIDE or is_marked(tag, attrs, content > 0) or any(k == "hidden" for k, _ in attrs)
         if tag in CONTENT and not content:
             self.elements += 1
             content = self.elements

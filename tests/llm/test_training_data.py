@@ -140,6 +140,11 @@ def test_very_many_stray_end_tags_change_nothing():
     assert main_text.main_text(f"<article><p>One {stray} line.</p></article>") == "One line."
 
 
+def test_an_article_keeps_its_own_headline_whatever_its_class():
+    page = '<article><div class="post-header"><h1 class="entry-header">Title</h1></div><p class="search-tips">Text.</p><p class="ad">Buy</p><div class="comment-list"><p>First!</p></div></article>'
+    assert main_text.main_text(page) == "Title Text."
+
+
 def test_short_lines_at_the_edges_of_an_article_stay():
     lines = ["A headline", *(f"Paragraph {k} " + "has a long text. " * 20 for k in range(3)), "The end."]
     story = f"<h1>{lines[0]}</h1>" + "".join(f"<p>{x}</p>" for x in lines[1:])

@@ -212,6 +212,12 @@ def test_every_licence_notice_is_returned(spark, docs):
         ("Licensed under CC BY-ND 4.0.", "unknown"),
         ("All rights were discussed at the meeting.", None),
         ("The licence office is open on Monday.", None),
+        ("This software is MIT licensed.", "MIT"),
+        ("Distributed under Apache-2.0.", "Apache-2.0"),
+        ("CC0 1.0 Universal", "unknown"),
+        ("Licensed under the Quux Public License, version 7.", "unknown"),
+        ("The prisoner was released under a special licence.", None),
+        ("Driving is subject to the terms of your driving licence.", None),
     ]
     notices = spark.createDataFrame([(1000 + k, f"Some text.\n{text}\nMore.") for k, (text, _) in enumerate(texts)], "doc_id long, text string")
     found = licenses.find_notices(docs.select("doc_id", "text").union(notices)).collect()

@@ -123,26 +123,34 @@ def _slots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def table_parts(spark: SparkSession, table_path: str, before: int | None = None) -> list[str]:
-    """Folders that hold a stream table now: its newest base, without one made at batch ``before``, and the tail behind it."""
+def table_parts(spark: SparkSession, table_path: str, before: int | None = None, tail_before: int | None = None) -> list[str]:
+    """Folders that hold a stream table now: its newest base, without one made at batch ``before``, and the tail behind it, up to ``tail_before``."""
     bases = [b for b in _slots(spark, f"{table_path}/base") if before is None or b[0] < before]
     upto, parts = (bases[-1][0], [bases[-1][1]]) if bases else (-1, [])
-    return parts + [path for batch_id, path in _slots(spark, f"{table_path}/tail") if batch_id > upto]
+    return parts + [path for batch_id, path in _slots(spark, f"{table_path}/tail") if batch_id > upto and (tail_before is None or batch_id < tail_before)]
 
 
-def _latest(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str], order: Sequence[str], keep: str, before: int | None) -> DataFrame:
-    parts = table_parts(spark, table_path, before)
+def _latest(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str], order: Sequence[str], keep: str, before: int | None, tail_before: int | None = None) -> DataFrame:
+    parts = table_parts(spark, table_path, before, tail_before)
     rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
     return (last_per_key if keep == "last" else first_per_key)(rows, keys, order)
 
 
-def read_latest(spark: SparkSession, table_path: str, schema: StructType | str, keys: Sequence[str], order: Sequence[str], keep: str = "last") -> DataFrame:
-    """The rows of a keyed stream table: per key the first or last one by ``order``.
+def read_latest(
+    spark: SparkSession, table_path: str, schema: StructType | str, keys: Sequence[str], order: Sequence[str], keep: str = "last", before: int | None = None
+) -> DataFrame:
+    """The rows of a keyed stream table, or those from before micro-batch ``before``: per key the first or last one by ``order``.
 
     The choice combines before the shuffle and does not depend on batch order.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    return _latest(spark, table_path, struct, keys, order, keep, None)
+    return _latest(spark, table_path, struct, keys, order, keep, before, before)
+
+
+def read_batch(spark: SparkSession, table_path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows that one of the latest micro-batches added to a keyed stream table."""
+    found = [path for at, path in _slots(spark, f"{table_path}/tail") if at == batch_id]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
 def store_version(rows: DataFrame, table_path: str, batch_id: int, versions: int = VERSIONS) -> None:

@@ -3,34 +3,30 @@
 Everything that the dashboard counts is a claim: a device-day, a device or an
 order claims an hour.  Of all claims for one thing the first by rank holds: the
 earliest launch, or the latest image of an order.  The stream's state keeps the
-claim that holds, so a micro-batch yields only what changed: what an outdone
-claim takes away and what the new one adds.  Copies change nothing, and a launch
-may arrive however late.  The state therefore has an entry for every device-day,
-device and order.
+claim that holds, so a micro-batch yields only the claims that are new.  They are
+added to a stored table, in which the claims that they outdo are looked up, and
+the dashboard changes by what the ones take away and the others add.  Copies
+change nothing, and a launch may arrive however late.  The state and the table of
+claims therefore have an entry for every device-day, device and order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storepulse.functions.orders import AMOUNT_TYPE, amount_cents, create_date, create_hour
 from storepulse.functions.timefmt import utc_hour_of_millis
-from storepulse.operators.upsert import read_version, store_version
+from storepulse.operators.upsert import read_batch, read_latest, read_version, store_batch, store_version
 from storepulse.plans.changes import ORDER_TABLE, images
 from storepulse.plans.logs import launches_from
 from storepulse.plans.orders import with_order_reason
 from storepulse.streaming.jobs import _start
 
 DEVICE_DAY, DEVICE, ORDER = "device_day", "device", "order"
-CLAIM = ["rank", "tie", "day", "hour", "cents"]
-CLAIM_TYPE = "rank long, tie long, day string, hour string, cents long"
-CHANGE_TYPE = "kind string, day string, hour string, n long, cents long"
+CLAIM_KEYS, CLAIM_ORDER = ["kind", "key"], ["rank", "tie"]
+CLAIM_TYPE = "kind string, key string, rank long, tie long, day string, hour string, cents long"
 CELL_TYPE = f"day string, hour string, dau long, new_mid long, n_orders long, order_amount {AMOUNT_TYPE}"
 #: Name of the metrics in a micro-batch's progress report.
 PROGRESS = "dashboard"
@@ -57,16 +53,13 @@ def order_claims(changes: DataFrame) -> DataFrame:
     return rows.select(F.lit(ORDER).alias("kind"), key.alias("key"), (-F.col("seq")).alias("rank"), (-F.col("row_pos")).cast("long").alias("tie"), *claimed)
 
 
-def _settle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the first claim for one thing; return what that changes."""
-    held = tuple(state.get) if state.exists else None
-    best = min((min(zip(*(rows[c].tolist() for c in CLAIM), strict=True)) for rows in batches), default=held)
-    if best is None or (held and best[:2] >= held[:2]):
-        return
-    state.update(best)
-    changes = [(key[0], day, hour, sign, sign * cents) for sign, claim in ((-1, held), (1, best)) if claim for _, _, day, hour, cents in [claim] if day]
-    if changes:
-        yield pd.DataFrame(changes, columns=["kind", "day", "hour", "n", "cents"])
+def new_claims(claims: DataFrame) -> DataFrame:
+    """The claims that hold since this micro-batch; ``first`` says that nothing was claimed for the key before."""
+    # A micro-batch has one current time, also when it is run again.  Of equal claims the oldest holds.
+    now = F.current_timestamp()
+    held = F.min(F.struct("rank", "tie", "now", "day", "hour", "cents")).alias("held")
+    kept = claims.withColumn("now", now).groupBy(*CLAIM_KEYS).agg(held, F.min("now").alias("seen")).where(F.col("held.now") == now)
+    return kept.select(*CLAIM_KEYS, *[f"held.{c}" for c in (*CLAIM_ORDER, "day", "hour", "cents")], (F.col("seen") == now).alias("first"))
 
 
 def changed_cells(changes: DataFrame) -> DataFrame:
@@ -87,16 +80,24 @@ def start_dashboard(messages: DataFrame, changes: DataFrame, table_path: str, ch
     micro-batch that were a device's first known ones of a day (``device_days``).
     """
     claims = launch_claims(messages).unionByName(order_claims(changes))
-    moved = claims.groupBy("kind", "key").applyInPandasWithState(_settle, CHANGE_TYPE, CLAIM_TYPE, "update", GroupStateTimeout.NoTimeout)
-    moved = moved.observe(PROGRESS, F.coalesce(F.sum(F.when(F.col("kind") == DEVICE_DAY, F.col("n"))), F.lit(0)).alias("device_days"))
+    held = new_claims(claims)
+    held = held.observe(PROGRESS, F.count_if((F.col("kind") == DEVICE_DAY) & F.col("first")).alias("device_days"))
+    claims_path = f"{table_path}/claims"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        before = read_version(batch.sparkSession, table_path, CELL_TYPE, batch_id)
-        cells = before.unionByName(changed_cells(batch)).groupBy("day", "hour")
+        spark = batch.sparkSession
+        store_batch(batch.drop("first"), claims_path, batch_id, CLAIM_KEYS, CLAIM_ORDER, "first")
+        added = read_batch(spark, claims_path, CLAIM_TYPE, batch_id)
+        outdone = read_latest(spark, claims_path, CLAIM_TYPE, CLAIM_KEYS, CLAIM_ORDER, "first", before=batch_id)
+        outdone = outdone.join(added.select(*CLAIM_KEYS), CLAIM_KEYS, "left_semi")
+        signed = lambda rows, sign: rows.where("day <> ''").select("kind", "day", "hour", F.lit(sign).alias("n"), (F.col("cents") * sign).alias("cents"))
+        changes = signed(added, 1).unionByName(signed(outdone, -1))
+        before = read_version(spark, table_path, CELL_TYPE, batch_id)
+        cells = before.unionByName(changed_cells(changes)).groupBy("day", "hour")
         sums = [F.sum(c).alias(c) for c in ("dau", "new_mid", "n_orders")]
         store_version(cells.agg(*sums, F.sum("order_amount").cast(AMOUNT_TYPE).alias("order_amount")).coalesce(1), table_path, batch_id)
 
-    return _start(moved, checkpoint_path, processing_time, "update", write)
+    return _start(held, checkpoint_path, processing_time, "update", write)
 
 
 def read_dashboard(spark: SparkSession, table_path: str) -> DataFrame:

@@ -45,3 +45,14 @@ def test_table_stays_small_and_survives_stops(spark, scratch, monkeypatch):
     assert stops == [2, 5, 8, 11] and max(sizes) <= 3
     stored = spark.read.option("recursiveFileLookup", "true").schema(SCHEMA).parquet(path).count()
     assert stored <= 2 * 8 + 6 * 3
+
+
+def test_rows_from_before_a_batch(spark, scratch):
+    """A batch that runs again finds the table as it was before, also once it has been compacted."""
+    path = f"{scratch}/table-{uuid.uuid4().hex}"
+    before = lambda batch_id: {r["k"]: r["v"] for r in upsert.read_latest(spark, path, SCHEMA, ["k"], ["at"], before=batch_id).collect()}
+    for batch_id in range(4):
+        batch = spark.createDataFrame([(batch_id % 2, 10 * batch_id, batch_id)], SCHEMA).coalesce(1)
+        upsert.store_batch(batch, path, batch_id, ["k"], ["at"], compact_every=2)
+        assert before(batch_id) == [{}, {0: 0}, {0: 0, 1: 10}, {0: 20, 1: 10}][batch_id]
+        assert [r["v"] for r in upsert.read_batch(spark, path, SCHEMA, batch_id).collect()] == [10 * batch_id]

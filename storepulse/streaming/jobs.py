@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators.dedup import first_per_key, last_per_key
 from storepulse.operators.upsert import append_batch, read_latest, store_batch
-from storepulse.plans.alerts import COUPON, ITEM_VIEW, abusive, alert_documents, throttle, window_summaries
+from storepulse.plans.alerts import COUPON, ITEM_VIEW, WINDOW_LENGTH, WINDOW_SLIDE, abusive, alert_documents, throttle
 from storepulse.plans.changes import (
     LINE_TABLE,
     ORDER_FIELDS,
@@ -125,6 +125,27 @@ def batch_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema("device_days bigint, batch_id bigint").parquet(f"{table_path}/counts").select("batch_id", "device_days")
 
 
+def rule_windows(events: DataFrame) -> DataFrame:
+    """What the coupon rule reads of each window, from a stream of coupon claims and item views.
+
+    Windows overlap, so events are first summed up by slide, of which a window is
+    made, and only closed slides go on to their windows.  State then has each event
+    once for the days that the stream waits for late ones, not once per window.
+    Copies of a message share its time and so its slide, where a claim's digest
+    counts once.
+    """
+    claimed = lambda column: F.collect_set(F.when(F.col("evid") == COUPON, column))
+    slides = events.groupBy("mid", F.window("event_time", WINDOW_SLIDE).alias("slide")).agg(
+        claimed(F.col("uid")).alias("uids"), claimed(F.col("itemid")).alias("items"),
+        F.size(claimed(F.md5("value"))).alias("claims"), (F.count_if(F.col("evid") == ITEM_VIEW) > 0).alias("viewed"),
+    )
+    united = lambda column: F.array_sort(F.array_distinct(F.flatten(F.collect_list(column))))
+    windows = slides.groupBy("mid", F.window("slide", WINDOW_LENGTH, WINDOW_SLIDE).alias("w")).agg(
+        united("uids").alias("coupon_uids"), united("items").alias("coupon_items"), F.sum("claims").alias("coupon_events"), F.max("viewed").alias("viewed")
+    )
+    return windows.select("mid", F.col("w.end").alias("window_end"), "coupon_uids", "coupon_items", "coupon_events", "viewed")
+
+
 def start_coupon_alerts(
     messages: DataFrame,
     table_path: str,
@@ -152,11 +173,10 @@ def start_coupon_alerts(
             F.col("event_time").isNotNull(), F.col("is_object") & mid.isNotNull() & (mid != "") & rule_event
         ).otherwise(False)
     )
-    events = usable.dropDuplicatesWithinWatermark(["value"]).select(
-        mid.alias("mid"), F.col("rec.uid").alias("uid"), F.col("rec.evid").alias("evid"),
-        F.col("rec.itemid").alias("itemid"), "dt", "event_time",
+    events = usable.select(
+        "value", mid.alias("mid"), F.col("rec.uid").alias("uid"), F.col("rec.evid").alias("evid"), F.col("rec.itemid").alias("itemid"), "event_time"
     )
-    summaries = window_summaries(events)
+    summaries = rule_windows(events)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store_batch(throttle(alert_documents(abusive(batch))), table_path, batch_id, ["doc_id"], ["ts"])

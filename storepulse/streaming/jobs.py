@@ -184,13 +184,18 @@ def start_coupon_alerts(
     return _start(summaries, checkpoint_path, processing_time, "append", write)
 
 
-def deduplicated_entries(changes: DataFrame, lateness: str) -> DataFrame:
-    """Change entries with redeliveries dropped: each ``seq`` once within the lateness.
+def deduplicated_entries(changes: DataFrame, lateness: str, table: str | None = None) -> DataFrame:
+    """Change entries with redeliveries dropped: each ``seq`` once within the lateness; only those of ``table``, if one is named.
 
     Copies share ``seq`` and ``ts``; a copy arriving after the watermark has
     passed its ``ts`` is late and dropped too.
     """
-    return changes.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
+    timed = changes.withWatermark("ts", lateness)
+    if table is not None:
+        # Written against ts so the optimizer keeps it above the watermark: entries
+        # of other tables still move event time forward, but take no state.
+        timed = timed.where(F.when(F.col("ts").isNotNull(), F.col("table_name") == table).otherwise(False))
+    return timed.dropDuplicatesWithinWatermark(["seq"])
 
 
 def start_change_capture(
@@ -258,11 +263,11 @@ def start_sale_details(
     for the ids the batch needs).  Documents are read latest per ``doc_id``.
     Ages are as of ``age_as_of`` or, without it, of the time the batch runs.
     """
-    entries = deduplicated_entries(changes, lateness)
-    orders = images(entries, ORDER_TABLE, ("INSERT",), ["id", "order_status", "create_time", "user_id"])
-    lines = images(entries, LINE_TABLE, ("INSERT",), ["id", "order_id", "sku_id", "sku_name", "order_price"])
+    entries = lambda table: deduplicated_entries(changes, lateness, table)
+    orders = images(entries(ORDER_TABLE), ORDER_TABLE, ("INSERT",), ["id", "order_status", "create_time", "user_id"])
+    lines = images(entries(LINE_TABLE), LINE_TABLE, ("INSERT",), ["id", "order_id", "sku_id", "sku_name", "order_price"])
     pairs = sale_pairs(orders, lines, within_ms).withColumn("kind", F.lit("sale"))
-    users = images(entries, USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS).withColumn("kind", F.lit("user"))
+    users = images(entries(USER_TABLE), USER_TABLE, ("INSERT", "UPDATE"), USER_FIELDS).withColumn("kind", F.lit("user"))
     both = pairs.unionByName(users.withColumnRenamed("id", "u_id_raw"), allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:

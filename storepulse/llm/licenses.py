@@ -4,9 +4,9 @@ A logistic regression over words and word pairs tells sentences apart: notices o
 each known family, notices of other licences, and ordinary sentences, among them
 some that speak of licences of another kind.  It learns from the usual notices, cut
 short in many ways, from the licences' names in the usual wordings, and from
-sentences of the corpus.  How sure it must be is calibrated on other sentences of
-the corpus.  A notice that it finds also has to share its wording with a known
-one of that class and, in a known family, a word that no other class uses.
+every sentence of the corpus that is unlike them.  How sure it must be is set on all
+these sentences, too.  A notice that it finds also has to share its wording with a
+known one of that class and, in a known family, a word that no other class uses.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.session import cut_lineage
+
 # The usual notices of each licence family.
 NOTICES = {
     "All-Rights-Reserved": [
@@ -83,12 +85,12 @@ ORDINARY = [
     "The sale is subject to the terms of the contract.", "Licensed taxis wait under the bridge.", "Food was distributed under the trees.",
     "Permission was granted to build the house.", "The rights of workers were discussed.", "All seats are reserved.", "The book was published under a false name.",
 ]
-#: Sentences of the corpus to train and to calibrate on, at most.
-SENTENCES = 4000
-#: Documents that they come from, about.
-TEXTS = 1000
-#: Share of the calibration sentences that may be taken for a notice.
+#: What all sentences of the corpus weigh together in training, at most; a sentence of this module weighs 1.
+CORPUS_WEIGHT = 2000.0
+#: Share of the corpus's ordinary sentences that may be taken for a notice.
 MISTAKEN = 0.001
+#: Steps between 0 and 1 in which that share is counted.
+STEPS = 10_000
 #: Share of a known notice's word pairs that a found one must have.
 OVERLAP = 0.5
 
@@ -101,7 +103,7 @@ def _terms(sentences: DataFrame) -> DataFrame:
 
 
 def _rows(spark: SparkSession, sentences: list[tuple[int, str]]) -> DataFrame:
-    return spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(float(k)).alias("label"), F.lit(s).alias("sentence")) for k, s in sentences])))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*[F.struct(F.lit(float(k)).alias("label"), F.lit(s).alias("sentence")) for k, s in sentences])))
 
 
 def _notices(spark: SparkSession) -> DataFrame:
@@ -123,6 +125,11 @@ def _known(notices: DataFrame) -> DataFrame:
     return notices.groupBy("label").agg(F.collect_list("pairs").alias("known")).join(own, "label")
 
 
+def known_pairs(known: DataFrame) -> list[str]:
+    """Every word pair of the known notices."""
+    return [r[0] for r in known.select(F.explode(F.flatten("known"))).distinct().collect()]
+
+
 def _overlap() -> Column:
     """The largest share of a known notice's pairs that a sentence has; a single pair is nothing."""
     shared = lambda pairs: F.size(F.array_intersect(pairs, "pairs"))
@@ -134,19 +141,36 @@ def sentences_of(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("sentence", F.explode(F.split(text, r"[\r\n]+|(?<=[.!?])\s+(?=\p{Lu})"))).where(F.col("sentence").rlike(r"\p{L}"))
 
 
-def corpus_sentences(docs: DataFrame, text_column: str) -> DataFrame:
-    """At most ``SENTENCES`` different sentences from about ``TEXTS`` texts, chosen by hash."""
-    texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
-    share = min(1.0, TEXTS / max(docs.count(), 1))
-    texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < int(share * (1 << 40)))
-    return sentences_of(texts, "text").select("sentence").distinct().orderBy(F.xxhash64("sentence"), "sentence").limit(SENTENCES)
+def _like_notices(pairs: str, known: list[str]) -> Column:
+    """Whether a sentence shares two word pairs with known notices; no other can pass for one of them."""
+    return F.size(F.array_distinct(F.filter(pairs, lambda p: p.isin(known)))) > 1
+
+
+def ordinary_sentences(docs: DataFrame, text_column: str, vocabulary: list[str], known: list[str]) -> DataFrame:
+    """All sentences of the corpus that are unlike known notices, summed up by what the classifier sees of them: ``terms`` and their number ``n``."""
+    sentences = _terms(sentences_of(docs.select(F.col(text_column).alias("text")), "text").select("sentence"))
+    seen = F.sort_array(F.array_distinct(F.filter("terms", lambda t: t.isin(vocabulary))))
+    # Written down first, so that the filter sees each group once and not each sentence.
+    return cut_lineage(sentences.groupBy(seen.alias("terms")).agg(F.count("*").alias("n"))).where(~_like_notices("terms", known))
+
+
+def _least_chance(scored: DataFrame, sentences: int) -> float:
+    """The chance that only ``MISTAKEN`` of the ordinary sentences exceed, but 0.5 at least."""
+    steps = scored.where("best > 0.5").groupBy(F.ceil(F.col("best") * STEPS).alias("step")).agg(F.sum("n").alias("n")).orderBy(F.desc("step"))
+    above = 0
+    for step, n in steps.collect():
+        above += n
+        if above > MISTAKEN * sentences:
+            return step / STEPS
+    return 0.5
 
 
 def fit_notices(docs: DataFrame, text_column: str = "text") -> tuple[CountVectorizerModel, LogisticRegressionModel, float, DataFrame]:
     """The features, the classifier, the chance from which a class counts as found, and the known notices by class.
 
     Features are the words and word pairs of the sentences in this module, so
-    scoring a sentence costs little.  Any other word says nothing about a licence.
+    scoring a sentence costs little.  Any other word says nothing about a licence,
+    and sentences of the corpus that differ only in such words are one weighted row.
     """
     spark = docs.sparkSession
     taught = lambda sentences: _terms(sentences).withColumn("terms", F.filter("terms", lambda t: ~t.contains(ANY)))
@@ -157,19 +181,19 @@ def fit_notices(docs: DataFrame, text_column: str = "text") -> tuple[CountVector
     cut = cut.select("label", F.explode(F.array(F.slice("w", 1, F.col("n")), F.slice("w", F.size("w") - F.col("n") + 1, F.col("n")))).alias("part")).select("label", F.array_join("part", " ").alias("sentence"))
 
     ordinary = taught(_rows(spark, [(len(CLASSES), s) for s in ORDINARY]))
-    # Sentences of the corpus that share much with a known notice may be notices themselves.
-    pairs = notices.agg(F.flatten(F.collect_set("pairs")).alias("all"))
-    others = _terms(corpus_sentences(docs, text_column)).join(F.broadcast(pairs)).where(F.size(F.array_intersect("pairs", "all")) < 2)
-    others = others.select(F.lit(float(len(CLASSES))).alias("label"), "terms", (F.xxhash64("sentence") % 2 == 0).alias("train"))
     features = CountVectorizer(binary=True, inputCol="terms", outputCol="features").fit(notices.select("terms").union(ordinary.select("terms")))
-    rows = taught(cut).select("label", "terms").union(notices.select("label", "terms")).union(ordinary.select("label", "terms")).union(others.where("train").select("label", "terms"))
-    # A few thousand rows at most: each training step is one task.
-    model = LogisticRegression(maxIter=50, regParam=1e-3, family="multinomial").fit(features.transform(rows).coalesce(1))
+    known = _known(notices)
+    own = taught(cut).select("label", "terms").union(notices.select("label", "terms")).union(ordinary.select("label", "terms"))
+    others = ordinary_sentences(docs, text_column, features.vocabulary, known_pairs(known))
+    sentences = others.agg(F.sum("n")).first()[0] or 0
+    weight = F.col("n") * min(1.0, CORPUS_WEIGHT / max(sentences, 1))
+    # The module's own sentences are few, and each training step has a task for every partition.
+    rows = own.withColumn("weight", F.lit(1.0)).coalesce(1).union(others.select(F.lit(float(len(CLASSES))), "terms", weight))
+    model = LogisticRegression(maxIter=50, regParam=1e-3, family="multinomial", weightCol="weight").fit(features.transform(rows))
     # Only the chances are read.
     model = model.setRawPredictionCol("").setPredictionCol("")
     best = F.array_max(F.slice(vector_to_array("probability"), 1, len(CLASSES)))
-    limit = model.transform(features.transform(others.where("not train"))).agg(F.percentile_approx(best, 1 - MISTAKEN, 10_000)).first()[0]
-    return features, model, max(limit or 0.0, 0.5), _known(notices)
+    return features, model, _least_chance(model.transform(features.transform(others)).select("n", best.alias("best")), sentences), known
 
 
 def find_notices(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -182,7 +206,8 @@ def find_notices(docs: DataFrame, text_column: str = "text") -> DataFrame:
     features, model, least, known = fit_notices(docs, text_column)
     rest = [c for c in docs.columns if c not in (text_column, "family", "notice", "chance", "overlap")]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(text_column).alias("text"))
-    scored = model.transform(features.transform(_terms(sentences_of(rows, "text").select("row", "sentence"))))
+    likely = _terms(sentences_of(rows, "text").select("row", "sentence")).where(_like_notices("pairs", known_pairs(known)))
+    scored = model.transform(features.transform(likely))
     # Out of a generator, so that the filter below doesn't score every sentence a second time.
     chances = F.struct(F.slice(vector_to_array("probability"), 1, len(CLASSES)).alias("chances"))
     found = scored.select("row", "sentence", F.inline(F.array(chances))).withColumn("chance", F.array_max("chances")).where(F.col("chance") >= least)

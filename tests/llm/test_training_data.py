@@ -222,3 +222,17 @@ def test_every_licence_notice_is_returned(spark, docs):
     notices = spark.createDataFrame([(1000 + k, f"Some text.\n{text}\nMore.") for k, (text, _) in enumerate(texts)], "doc_id long, text string")
     found = licenses.find_notices(docs.select("doc_id", "text").union(notices)).collect()
     assert {(r["doc_id"], r["family"]) for r in found} == {(1000 + k, family) for k, (_, family) in enumerate(texts) if family}
+
+
+def test_every_ordinary_sentence_teaches_what_is_no_notice(spark):
+    """Each sentence of a large corpus counts, however often it occurs; those like known notices don't."""
+    texts = spark.range(6000).selectExpr("concat('Permission number ', id, ' was given. The same words again. Released under the MIT License.') AS text")
+    vocabulary, known = ["permission", "the", "same", "released", "under", "the mit", "mit license"], ["released under", "under the", "the mit", "mit license"]
+    found = licenses.ordinary_sentences(texts, "text", [*vocabulary, *known], known).collect()
+    assert {tuple(r["terms"]): r["n"] for r in found} == {("permission",): 6000, ("same", "the"): 6000}
+
+
+def test_the_least_chance_is_exceeded_by_its_share_of_all_sentences(spark):
+    scored = lambda *rows: spark.createDataFrame(rows, "n long, best double")
+    assert licenses._least_chance(scored((2997, 0.1), (1, 0.7), (2, 0.8), (1, 0.9)), 3001) == 0.7
+    assert licenses._least_chance(scored((2998, 0.1), (3, 0.9)), 3001) == 0.5
